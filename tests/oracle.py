@@ -27,19 +27,19 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def rows_of_spark(df, digits=6):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x, digits) for x in tuple(r)) for r in df.collect()), key=repr)
 
 
 def rows_of_duck(con, sql, digits=6):
