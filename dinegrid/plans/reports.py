@@ -241,16 +241,23 @@ def keyword_demand(searches: DataFrame, top: int = 100) -> DataFrame:
 
 
 def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of each token's calls, split at gaps of more than ``gap_minutes``."""
-    s = searches.dropDuplicates(["requestId"]).where(F.col("jti").isNotNull())
-    w = Window.partitionBy("jti").orderBy("ts", "requestId")
-    prev = F.lag("ts").over(w)
-    gap = F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))
-    s = s.withColumn("_new", F.when(prev.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0))
-    s = s.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    """Sessions of each token's calls, split at gaps of more than ``gap_minutes``.
+
+    Calls are put in one global (jti, ts, requestId) order; a call opens a session when
+    the previous call in that order belongs to another token or lies more than the gap
+    before it.  The running count of openings numbers the sessions.  No step gathers
+    one token's calls into a single task.
+    """
+    from dinegrid.operators.sequence import indexed, running_sum, with_previous
+    s = searches.dropDuplicates(["requestId"]).where(F.col("jti").isNotNull()).select(
+        "requestId", "jti", "ts", "keyword")
+    ix = with_previous(indexed(s, ["jti", "ts", "requestId"]), "jti", ["ts"])
+    gap = F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("prev_ts").cast("timestamp"))
+    opens = F.when(F.col("prev_ts").isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
+    s = running_sum(ix, opens, "_sid")
     kw = F.regexp_replace(F.col("keyword"), r"^\s+|\s+$", "")
     s = s.withColumn("_kw", F.when(kw != "", kw))
-    return s.groupBy("jti", "_sid").agg(
-        F.min("ts").alias("sessionStart"), F.max("ts").alias("sessionEnd"),
+    return s.groupBy("_sid").agg(
+        F.first("jti").alias("jti"), F.min("ts").alias("sessionStart"), F.max("ts").alias("sessionEnd"),
         F.count(F.lit(1)).alias("searches"),
         F.array_sort(F.collect_set("_kw")).alias("keywords")).drop("_sid")

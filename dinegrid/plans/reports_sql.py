@@ -153,3 +153,9 @@ SELECT 'gallery.faceId', count(*), count(*) FILTER (WHERE faceId NOT IN (SELECT
   count(DISTINCT faceId) FILTER (WHERE faceId NOT IN (SELECT faceId FROM face WHERE faceId IS NOT NULL))
 FROM gallery WHERE collectionId = 'guests-main' AND faceId IS NOT NULL
 """
+
+COVISIT_EDGES_SQL = """
+WITH s AS (SELECT userId, restaurantId,
+             lag(restaurantId) OVER (PARTITION BY userId ORDER BY reservTime, id) AS prev FROM reservations)
+SELECT prev AS src, restaurantId AS dst, count(*)::DOUBLE AS w FROM s WHERE prev IS NOT NULL GROUP BY ALL
+"""
