@@ -142,10 +142,14 @@ def new_accounts(imported: DataFrame, secret: str) -> DataFrame:
 
 
 def commit_signups(imported: DataFrame, secret: str, out_dir: str) -> None:
-    """Write the new accounts (hashed) and the rejected calls (no password) of one batch.
+    """Write the new accounts (hashed) and the outcome of every call (no password) of one batch.
 
     ``overwrite`` on a folder per batch makes a rerun replace its own output.
     """
     new_accounts(imported, secret).write.mode("overwrite").parquet(f"{out_dir}/users")
-    (imported.where(F.col("status") != "ok").select(*SIGNUP_COLUMNS)
-     .write.mode("overwrite").parquet(f"{out_dir}/rejects"))
+    imported.select(*SIGNUP_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/calls")
+
+
+def read_committed(spark, out_dir: str) -> DataFrame:
+    """Outcome of every call of a committed batch (no password column)."""
+    return spark.read.parquet(f"{out_dir}/calls")

@@ -57,6 +57,11 @@ def collection_drop(gallery: DataFrame, collection_id: str) -> DataFrame:
     return gallery.where(F.col("collectionId") != F.lit(collection_id))
 
 
+def collections_of(gallery: DataFrame) -> DataFrame:
+    """The collections visible in the gallery, each created when its first entry was indexed."""
+    return gallery.groupBy("collectionId").agg(F.min("indexedAt").alias("createdAt"))
+
+
 def collection_create(collections: DataFrame, names: DataFrame, created_at: Column) -> DataFrame:
     """The collections table with the named collections added unless they already exist.
 

@@ -133,24 +133,45 @@ PLACED_COLUMNS = ["requestId", "status", "orderId", "userId", "restaurantId", "p
 
 
 def commit_orders(placed: DataFrame, out_dir: str) -> None:
-    """Store one batch of placed orders: accepted orders nested with their lines, and
-    rejected calls with their raw body, each as one Parquet folder.
+    """Store one batch of order calls with a single Parquet write, hence one commit:
+    accepted orders carry their lines nested, rejected calls their raw body.
 
-    Writing to a folder named by the batch with ``overwrite`` makes a rerun replace,
-    never duplicate, what the first run wrote.
+    ``reservations`` and ``order_detail`` rows are projections of this table
+    (:func:`stored_orders`, :func:`stored_order_lines`), so a header is never stored
+    without its lines.  The batch folder is written with ``overwrite``, so a rerun
+    replaces, never duplicates, what an earlier run of the batch wrote.
     """
-    (placed.where(F.col("status") == "ok")
-     .select(F.col("orderId").alias("id"), "userId", "restaurantId", "people", "reservTime",
-             "type", "createdAt", "isVisited", "priceSum", "lines", F.col("requestId").alias("sourceRequestId"))
-     .write.mode("overwrite").parquet(f"{out_dir}/orders"))
-    (placed.where(F.col("status") != "ok").select("requestId", "status", "body")
-     .write.mode("overwrite").parquet(f"{out_dir}/rejects"))
-
-
-def stored_order_lines(orders_nested: DataFrame) -> DataFrame:
-    """The order-line projection (orderId, menuId, count) of nested order rows."""
-    return orders_nested.select(F.col("id").alias("orderId"), F.explode("lines").alias("l")) \
-        .select("orderId", "l.menuId", "l.count")
+    placed.write.mode("overwrite").parquet(f"{out_dir}/calls")
+
+
+def read_committed(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/calls")
+
+
+def stored_orders(calls: DataFrame) -> DataFrame:
+    """Reservation rows (plus sourceRequestId) of the accepted calls of a batch."""
+    return (calls.where(F.col("status") == "ok")
+            .select(F.col("orderId").alias("id"), "userId", "restaurantId", "people", "reservTime", "type",
+                    "createdAt", "isVisited", "priceSum", F.col("requestId").alias("sourceRequestId")))
+
+
+def stored_order_lines(calls: DataFrame) -> DataFrame:
+    """The order-line rows (orderId, menuId, count) of the accepted calls of a batch."""
+    return (calls.where(F.col("status") == "ok")
+            .select("orderId", F.explode("lines").alias("l"))
+            .select("orderId", "l.menuId", "l.count"))
+
+
+def merge_reservations(reservations: DataFrame, checkins: DataFrame, placed: DataFrame) -> DataFrame:
+    """A new version of ``reservations``: visit marks applied and accepted orders added.
+
+    Stored rows keep a null sourceRequestId; new rows carry the call they came from.
+    Ids of new rows never collide with stored ids (see :func:`place_orders`).
+    """
+    from dinegrid.plans.faces import mark_visited
+    marked = mark_visited(reservations, checkins).select(
+        *RESERVATION_COLUMNS, F.lit(None).cast("long").alias("sourceRequestId"))
+    return marked.unionByName(stored_orders(placed))
 
 
 # ---------------------------------------------------------------- current lines

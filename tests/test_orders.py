@@ -60,9 +60,11 @@ def test_commit_orders_rerun_replaces(spark, sf001, tmp_path):
     out = str(tmp_path / "batch")
     o.commit_orders(placed, out)
     o.commit_orders(placed, out)
-    stored = spark.read.parquet(f"{out}/orders")
+    calls = o.read_committed(spark, out)
+    assert calls.count() == placed.count()
+    stored = o.stored_orders(calls)
     assert stored.count() == placed.where("status = 'ok'").count()
-    lines = o.stored_order_lines(stored)
+    lines = o.stored_order_lines(calls)
     want = placed.where("status = 'ok'").select(F.sum("lineCount")).first()[0]
     assert lines.count() == want
 
