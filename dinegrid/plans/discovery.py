@@ -131,15 +131,30 @@ def term_hits(terms: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def termset_matches(termsets: DataFrame, index: DataFrame) -> DataFrame:
-    """(termsKey, id) for each distinct term set and each listing matching all its terms."""
+    """(termsKey, id) for each distinct term set and each listing matching all its terms.
+
+    Each term set starts from the listings of its rarest term; only those candidates
+    are checked against the other terms, with an equi-join on (term, id).  The work
+    per term set is bounded by its most selective term, so a common term ("seoul")
+    costs nothing extra when it appears beside a rare one.
+    """
     ts = termsets.select("termsKey", "terms").dropDuplicates(["termsKey"])
-    exploded = ts.select("termsKey", F.size("terms").alias("_nterms"),
-                         F.explode("terms").alias("term"))
+    exploded = ts.select("termsKey", F.size("terms").alias("_n"), F.posexplode("terms").alias("_pos", "term"))
     hits = term_hits(exploded, index)
-    return (exploded.join(hits, "term")
-            .groupBy("termsKey", "id", "_nterms").agg(F.count(F.lit(1)).alias("_hit"))
-            .where(F.col("_hit") == F.col("_nterms"))
-            .select("termsKey", "id"))
+    freq = hits.groupBy("term").agg(F.count(F.lit(1)).alias("_f"))
+    seed = (exploded.join(freq, "term", "left")
+            .groupBy("termsKey", "_n")
+            .agg(F.min_by("term", F.struct(F.coalesce(F.col("_f"), F.lit(0)), F.col("_pos"))).alias("_seed")))
+    cands = seed.join(hits.select(F.col("term").alias("_seed"), "id"), "_seed")
+    single = cands.where(F.col("_n") == 1).select("termsKey", "id")
+    rest = (cands.where(F.col("_n") > 1)
+            .join(exploded.select("termsKey", "term"), "termsKey")
+            .where(F.col("term") != F.col("_seed")))
+    verified = (rest.join(hits, ["term", "id"], "left_semi")
+                .groupBy("termsKey", "id", "_n").agg(F.count(F.lit(1)).alias("_hit"))
+                .where(F.col("_hit") == F.col("_n") - 1)
+                .select("termsKey", "id"))
+    return single.unionByName(verified)
 
 
 def _terms_key(terms: Column) -> Column:
@@ -242,6 +257,7 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
     # distance: listings without coordinates come first (by id), then nearest first.
     dist_req = ok.where(F.col("order") == "distance")
     classes = (dist_req.groupBy("termsKey", "lat", "lng").agg(F.max("_need").alias("_need"))
+               .where(F.col("_need") > 0)
                .withColumn("_cls", F.xxhash64("termsKey", "lat", "lng")))
     grp_points = cands.join(rated.select("id", "latitude", "longitude"), "id")
     no_coords = grp_points.where(F.col("latitude").isNull() | F.col("longitude").isNull())

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "dinegrid") -> SparkSession:
+                  app_name: str = "dinegrid", driver_memory: str = "12g") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
+    ``driver_memory`` only matters in local mode, where the driver hosts the executors.
     On a cluster, pass the cluster master and size ``shuffle_partitions`` so one
     shuffle partition holds roughly 128-256 MB; adaptive execution coalesces
     small ones and splits skewed join partitions at run time.
@@ -20,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
