@@ -429,3 +429,41 @@ def category_inference(spark, root):
 def table_snapshot(spark, root):
     from dinegrid.sources.snapshot import snapshot_tables
     return snapshot_tables(spark, root, fresh_dir(spark, "table_snapshot"))
+
+
+# ---------------------------------------------------------------- streams
+
+def order_stream(spark, root):
+    from dinegrid.streaming import jobs as streams
+    return streams.order_stream(spark, root, Tables(spark, root).reservations, fresh_dir(spark, "order_stream"))
+
+
+def checkin_stream(spark, root):
+    from dinegrid.streaming import jobs as streams
+    t = Tables(spark, root)
+    return streams.checkin_stream(spark, root, t.gallery, t.face, t.users, t.reservations,
+                                  fresh_dir(spark, "checkin_stream"))
+
+
+def checkin_counts_stream(spark, root):
+    from dinegrid.streaming import jobs as streams
+    t = Tables(spark, root)
+    out = fresh_dir(spark, "checkin_counts_stream")
+    streams.checkin_stream(spark, root, t.gallery, t.face, t.users, t.reservations, out)
+    return streams.checkin_counts(spark, out)
+
+
+def signup_stream(spark, root):
+    from dinegrid.streaming import jobs as streams
+    return streams.signup_stream(spark, root, Tables(spark, root).users, _secret(spark),
+                                 fresh_dir(spark, "signup_stream"))
+
+
+def search_traffic_windows(spark, root):
+    from dinegrid.streaming import jobs as streams
+    return streams.search_traffic_windows(spark, root, fresh_dir(spark, "search_traffic_windows"))
+
+
+def revoked_token_stream(spark, root):
+    from dinegrid.streaming import jobs as streams
+    return streams.revoked_token_stream(spark, root, fresh_dir(spark, "revoked_token_stream"))

@@ -95,33 +95,39 @@ def parse_signups(auth_requests: DataFrame) -> DataFrame:
     status = (F.when(~parsed, F.lit("bad_json"))
               .when(~e.rlike(EMAIL_TEXT), F.lit("bad_email"))
               .when(~F.length(password).between(PASSWORD_MIN, PASSWORD_MAX), F.lit("bad_password")))
-    return calls.select("requestId", "ts", status.alias("_pre"), e.alias("email"), nickname.alias("nickname"),
+    return calls.select("requestId", "ts", "_order", status.alias("_pre"), e.alias("email"), nickname.alias("nickname"),
                         phone.alias("phone"), password.alias("_password"),
                         normalized_email(email).alias("_norm"))
 
 
-def import_users(auth_requests: DataFrame, users: DataFrame) -> DataFrame:
+def import_users(auth_requests: DataFrame, users: DataFrame, *, order: Column | None = None,
+                 base: int | None = None, taken: DataFrame | None = None) -> DataFrame:
     """Accepted and rejected sign-ups with new ids; keeps ``_password`` for hashing only.
 
-    A duplicate is an e-mail already stored or taken by an earlier (ts, requestId)
-    accepted call.  The first claim per address is found with a grouped minimum,
+    A duplicate is an e-mail already stored (or listed in ``taken``, as ``_norm``) or
+    taken by an earlier accepted call, earlier by ``order`` (default (ts, requestId)).  The first claim per address is found with a grouped minimum,
     which aggregates partially before the shuffle, so a much-repeated address never
     gathers all its calls in one task.
     """
-    s = parse_signups(auth_requests)
+    key = order if order is not None else F.struct("ts", "requestId")
+    s = parse_signups(auth_requests.withColumn("_order", key))
     fresh = s.where(F.col("_pre").isNull())
-    first = fresh.groupBy("_norm").agg(F.min(F.struct("ts", "requestId")).alias("_first"))
-    taken = users.select(normalized_email("email").alias("_norm")).distinct().withColumn("_taken", F.lit(True))
-    base = users.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
-    j = s.join(first, "_norm", "left").join(taken, "_norm", "left")
-    is_first = (F.col("_first.ts") == F.col("ts")) & (F.col("_first.requestId") == F.col("requestId"))
+    first = fresh.groupBy("_norm").agg(F.min("_order").alias("_first"))
+    stored = users.select(normalized_email("email").alias("_norm"))
+    if taken is not None:
+        stored = stored.unionByName(taken.select("_norm"))
+    stored = stored.distinct().withColumn("_taken", F.lit(True))
+    base_col = (F.lit(base).cast("long") if base is not None
+                else users.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar())
+    j = s.join(first, "_norm", "left").join(stored, "_norm", "left")
+    is_first = F.col("_first") == F.col("_order")
     status = (F.when(F.col("_pre").isNotNull(), F.col("_pre"))
               .when(F.col("_taken").isNotNull() | ~is_first, F.lit("duplicate"))
               .otherwise(F.lit("ok")))
     j = j.withColumn("status", status)
     return j.select("requestId", "status",
-                    F.when(F.col("status") == "ok", base + F.col("requestId")).alias("userId"),
-                    "email", "nickname", "phone", "ts", "_password")
+                    F.when(F.col("status") == "ok", base_col + F.col("requestId")).alias("userId"),
+                    "email", "nickname", "phone", "ts", "_password", "_norm")
 
 
 SIGNUP_COLUMNS = ["requestId", "status", "userId", "email", "nickname", "phone"]

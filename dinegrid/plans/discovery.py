@@ -53,7 +53,11 @@ def validate_searches(searches: DataFrame) -> DataFrame:
     status, first that applies: missing_coords, bad_order, bad_number, bad_lat,
     bad_lng, bad_page, ok.  Parsed columns are null for the first three.
     """
-    s = searches.dropDuplicates(["requestId"])
+    return validate_search_rows(searches.dropDuplicates(["requestId"]))
+
+
+def validate_search_rows(s: DataFrame) -> DataFrame:
+    """:func:`validate_searches` row by row, without de-duplication (usable on streams)."""
     lat, lng, off, lim, order = (F.col(c) for c in ("lat", "lng", "offset", "limit", "order"))
     order_n = (F.when(_missing(order), F.lit("distance"))
                .when(order == F.lit("dist"), F.lit("distance")).otherwise(order))

@@ -8,7 +8,7 @@ Spark job in the tests.  They are plain, unoptimised statements: correct, not fa
 VALIDATED_SEARCHES_SQL = r"""
 WITH s AS (SELECT * FROM searches QUALIFY row_number() OVER (PARTITION BY requestId) = 1),
 p AS (
-  SELECT requestId, lat AS rlat, lng AS rlng, "offset" AS roff, "limit" AS rlim, keyword,
+  SELECT requestId, ts, lat AS rlat, lng AS rlng, "offset" AS roff, "limit" AS rlim, keyword,
     CASE WHEN "order" IS NULL OR "order" = '' OR "order" = 'dist' THEN 'distance' ELSE "order" END AS o,
     TRY_CAST(regexp_replace(lat, '^\s+|\s+$', '', 'g') AS DOUBLE) AS vlat,
     TRY_CAST(regexp_replace(lng, '^\s+|\s+$', '', 'g') AS DOUBLE) AS vlng,
@@ -171,3 +171,8 @@ m AS (SELECT DISTINCT requestId FROM (
         GROUP BY requestId, id, n HAVING count(*) = n))
 SELECT requestId, keyword, terms FROM kt WHERE len(terms) > 0 AND requestId NOT IN (SELECT requestId FROM m)
 """
+
+SEARCH_TRAFFIC_WINDOWS_SQL = r"""
+WITH v AS (""" + VALIDATED_SEARCHES_SQL.replace("SELECT requestId, status,", "SELECT requestId, status, ts,", 1) + r""")
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS windowStart, status, count(*) AS requests FROM v GROUP BY ALL
+"""

@@ -119,3 +119,10 @@ SELECT ci.requestId, ci.markedId, ci.restaurantId, ci.userId, ci.ts, r.reservTim
 FROM ci JOIN reservations r ON r.id = ci.markedId
 WHERE (epoch_us(r.reservTime) - epoch_us(ci.ts)) / 3600000000.0 > 2
 """
+
+CHECKIN_COUNTS_SQL = f"""
+WITH ci AS ({CHECK_IN_SQL})
+SELECT restaurantId, CAST(ts AS DATE) AS day, count(*) AS probes, count(userId) AS recognised,
+       count(markedId) AS marked
+FROM ci GROUP BY ALL
+"""

@@ -102,18 +102,20 @@ def id_base(reservations: DataFrame) -> DataFrame:
     return reservations.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
 
 
-def place_orders(order_requests: DataFrame, reservations: DataFrame) -> DataFrame:
+def place_orders(order_requests: DataFrame, reservations: DataFrame | None = None,
+                 base: int | None = None) -> DataFrame:
     """New reservations from order calls, with their lines nested.
 
     orderId = largest stored id + requestId: unique, never a stored id and the same on
-    every rerun over the same tables.  The id base is a scalar subquery.
+    every rerun over the same tables.  The id base is a scalar subquery, or ``base``
+    when given (a stream fixes it when it starts).
     Columns: requestId, status, orderId, userId, restaurantId, people, reservTime, type,
     createdAt, isVisited, priceSum, lineCount, lines (menuId, count), body (rejects only).
     """
     parsed = parse_order_bodies(order_requests)
-    base = id_base(reservations).scalar()
+    base_col = F.lit(base).cast("long") if base is not None else id_base(reservations).scalar()
     ok = F.col("status") == "ok"
-    return parsed.withColumn("_base", base).select(
+    return parsed.withColumn("_base", base_col).select(
         "requestId", "status",
         F.when(ok, F.col("_base") + F.col("requestId")).alias("orderId"),
         F.when(ok, F.col("userId")).alias("userId"),
