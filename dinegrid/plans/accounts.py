@@ -133,15 +133,22 @@ def import_users(auth_requests: DataFrame, users: DataFrame, *, order: Column |
 SIGNUP_COLUMNS = ["requestId", "status", "userId", "email", "nickname", "phone"]
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hashing is CPU-bound: spread the rows over all shuffle partitions by id, so a
+    small batch is not hashed by a single task."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, "requestId")
+
+
 def hash_passwords(imported: DataFrame, secret: str) -> DataFrame:
     """(requestId, hash) for accepted sign-ups."""
-    ok = imported.where(F.col("status") == "ok")
+    ok = _spread(imported.where(F.col("status") == "ok"))
     return ok.select("requestId", password_hash("_password", secret).alias("hash"))
 
 
 def new_accounts(imported: DataFrame, secret: str) -> DataFrame:
     """Rows to append to ``users``: the password column holds the salted hash."""
-    ok = imported.where(F.col("status") == "ok")
+    ok = _spread(imported.where(F.col("status") == "ok"))
     return ok.select(F.col("userId").alias("id"), "email",
                      password_hash("_password", secret).alias("password"),
                      "nickname", "phone", F.col("ts").alias("createdAt"))

@@ -240,7 +240,8 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
     termsets = ok.where(F.size("terms") > 0).select("termsKey", "terms")
     matched = termset_matches(termsets, keyword_index(restaurant))
     everyone = rated.select(F.lit("").alias("termsKey"), "id")
-    cands = matched.unionByName(everyone)
+    # Candidates feed both rankings: materialise them once.
+    cands = matched.unionByName(everyone).checkpoint(eager=True)
 
     # avg / cnt: the ranking depends on the term set only.
     by_score = (ok.where(F.col("order") != "distance")
