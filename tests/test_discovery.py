@@ -139,3 +139,26 @@ def test_nearest_matches_brute_force_far_origins(spark):
              .where("rank <= 25"))
     want = sorted((r.oid, r.rank, r.id, r.distance) for r in brute.collect())
     assert got == want
+
+
+def test_nearest_groups_large_k_and_far_points(spark):
+    # made-up points: a dense cluster, one far point, and a tiny group
+    import random
+    rnd = random.Random(11)
+    pts = [("a", i, 37.5 + rnd.random() * 0.05, 127.0 + rnd.random() * 0.05) for i in range(700)]
+    pts += [("a", 9000, 0.0, 0.0), ("b", 1, 10.0, 10.0), ("b", 2, 10.1, 10.1)]
+    points = spark.createDataFrame(pts, "g string, id long, latitude double, longitude double")
+    origins = spark.createDataFrame(
+        [(1, "a", 37.52, 127.02, 701), (2, "a", 37.52, 127.02, 700), (3, "a", -60.0, 40.0, 30),
+         (4, "b", 10.0, 10.0, 5), (5, "a", 37.5, 127.0, 0)],
+        "oid long, g string, lat double, lng double, k long")
+    from dinegrid.operators.spatial import nearest_k
+    from pyspark.sql import Window
+    got = sorted((r.oid, r.rank, r.id, r.distance) for r in
+                 nearest_k(origins, points, origin_id="oid", point_id="id", k=F.col("k"), group="g").collect())
+    brute = (origins.join(points, "g")
+             .withColumn("distance", distance_m("lat", "lng", "latitude", "longitude"))
+             .withColumn("rank", F.row_number().over(Window.partitionBy("oid").orderBy("distance", "id")))
+             .where("rank <= k"))
+    want = sorted((r.oid, r.rank, r.id, r.distance) for r in brute.collect())
+    assert got == want
