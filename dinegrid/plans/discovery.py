@@ -134,33 +134,53 @@ def term_hits(terms: DataFrame, index: DataFrame) -> DataFrame:
             .select("term", "id").distinct())
 
 
-def termset_matches(termsets: DataFrame, index: DataFrame) -> DataFrame:
-    """(termsKey, id) for each distinct term set and each listing matching all its terms.
+def numbered_termsets(termsets: DataFrame) -> DataFrame:
+    """Distinct term sets (termsKey, terms) with a dense numeric ``_tsid``.
+
+    Later joins and groupings key on the number instead of the keyword text (which
+    may be hundreds of characters).  The table is checkpointed so the numbers stay
+    fixed if a task is recomputed.
+    """
+    from dinegrid.session import checkpoint_root
+    ts = termsets.select("termsKey", "terms").dropDuplicates(["termsKey"])
+    checkpoint_root(termsets.sparkSession)
+    return ts.withColumn("_tsid", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def matches_by_id(numbered: DataFrame, index: DataFrame) -> DataFrame:
+    """(_tsid, id) for each numbered term set and each listing matching all its terms.
 
     Each term set starts from the listings of its rarest term; only those candidates
     are checked against the other terms, with an equi-join on (term, id).  The work
     per term set is bounded by its most selective term, so a common term ("seoul")
     costs nothing extra when it appears beside a rare one.
     """
-    ts = termsets.select("termsKey", "terms").dropDuplicates(["termsKey"])
-    exploded = ts.select("termsKey", F.size("terms").alias("_n"), F.posexplode("terms").alias("_pos", "term"))
+    exploded = numbered.where(F.size("terms") > 0).select(
+        "_tsid", F.size("terms").alias("_n"), F.posexplode("terms").alias("_pos", "term"))
     hits = term_hits(exploded, index)
     freq = hits.groupBy("term").agg(F.count(F.lit(1)).alias("_f"))
     seed = (exploded.join(freq, "term", "left")
-            .groupBy("termsKey", "_n")
+            .groupBy("_tsid", "_n")
             .agg(F.min_by("term", F.struct(F.coalesce(F.col("_f"), F.lit(0)), F.col("_pos"))).alias("_seed")))
     cands = seed.join(hits.select(F.col("term").alias("_seed"), "id"), "_seed")
-    single = cands.where(F.col("_n") == 1).select("termsKey", "id")
+    single = cands.where(F.col("_n") == 1).select("_tsid", "id")
     rest = (cands.where(F.col("_n") > 1)
-            .join(exploded.select("termsKey", "term"), "termsKey")
+            .join(exploded.select("_tsid", "term"), "_tsid")
             .where(F.col("term") != F.col("_seed")))
     verified = (rest.join(hits, ["term", "id"], "left_semi")
-                .groupBy("termsKey", "id", "_n").agg(F.count(F.lit(1)).alias("_hit"))
+                .groupBy("_tsid", "id", "_n").agg(F.count(F.lit(1)).alias("_hit"))
                 .where(F.col("_hit") == F.col("_n") - 1)
-                .select("termsKey", "id"))
+                .select("_tsid", "id"))
     return single.unionByName(verified)
 
 
+def termset_matches(termsets: DataFrame, index: DataFrame) -> DataFrame:
+    """(termsKey, id) for each distinct term set and each listing matching all its terms."""
+    numbered = numbered_termsets(termsets)
+    return (matches_by_id(numbered, index)
+            .join(numbered.select("_tsid", "termsKey"), "_tsid").select("termsKey", "id"))
+
+
 def _terms_key(terms: Column) -> Column:
     return F.array_join(terms, " ")
 
@@ -169,8 +189,10 @@ def keyword_matches(searches: DataFrame, restaurant: DataFrame) -> DataFrame:
     """(requestId, id) for every keyword call and every listing matching all its terms."""
     req = (search_terms(searches).where(F.size("terms") > 0)
            .withColumn("termsKey", _terms_key(F.col("terms"))))
-    matches = termset_matches(req, keyword_index(restaurant))
-    return req.select("requestId", "termsKey").join(matches, "termsKey").select("requestId", "id")
+    numbered = numbered_termsets(req)
+    matches = matches_by_id(numbered, keyword_index(restaurant))
+    return (req.select("requestId", "termsKey").join(numbered.select("termsKey", "_tsid"), "termsKey")
+            .join(matches, "_tsid").select("requestId", "id"))
 
 
 # ---------------------------------------------------------------- review figures
@@ -236,50 +258,53 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
     # ranking window down to it before the shuffle.
     cap = ok.agg(F.max("_need")).first()[0] or 0
 
-    # Candidates per distinct term set; the empty set keeps every listing.
-    termsets = ok.where(F.size("terms") > 0).select("termsKey", "terms")
-    matched = termset_matches(termsets, keyword_index(restaurant))
-    everyone = rated.select(F.lit("").alias("termsKey"), "id")
+    # Term sets numbered once; the empty set keeps every listing.
+    numbered = numbered_termsets(ok.select("termsKey", "terms"))
+    ok = ok.join(numbered.select("termsKey", "_tsid"), "termsKey")
+    matched = matches_by_id(numbered, keyword_index(restaurant))
+    everyone = (rated.select("id").withColumn(
+        "_tsid", numbered.where(F.col("termsKey") == "").agg(F.first("_tsid")).scalar()))
     # Candidates feed both rankings: materialise them once.
-    cands = matched.unionByName(everyone).checkpoint(eager=True)
+    cands = matched.unionByName(everyone.select("_tsid", "id")).where(F.col("_tsid").isNotNull()) \
+        .checkpoint(eager=True)
 
     # avg / cnt: the ranking depends on the term set only.
     by_score = (ok.where(F.col("order") != "distance")
-                .groupBy("termsKey", "order").agg(F.max("_need").alias("_need")))
+                .groupBy("_tsid", "order").agg(F.max("_need").alias("_need")))
     score = F.when(F.col("order") == "avg", F.col("avg")).otherwise(F.col("cnt").cast("double"))
-    scored = (by_score.join(cands, "termsKey")
+    scored = (by_score.join(cands, "_tsid")
               .join(rated.select("id", "cnt", "avg"), "id")
               .withColumn("_score", score))
-    score_ranked = (top_per_group(scored, ["termsKey", "order"], [F.desc("_score"), F.asc("id")], cap)
+    score_ranked = (top_per_group(scored, ["_tsid", "order"], [F.desc("_score"), F.asc("id")], cap)
                     .where(F.col("rank") <= F.col("_need"))
-                    .select("termsKey", "order", "id", "rank"))
+                    .select("_tsid", "order", "id", "rank"))
     score_pages = (ok.where(F.col("order") != "distance")
-                   .select("requestId", "termsKey", "order", "offset", "limit", "lat", "lng")
-                   .join(score_ranked, ["termsKey", "order"])
+                   .select("requestId", "_tsid", "order", "offset", "limit", "lat", "lng")
+                   .join(score_ranked, ["_tsid", "order"])
                    .where(page_bounds(F.col("rank"), F.col("offset"), F.col("limit")))
                    .select("requestId", "rank", "id", "lat", "lng"))
 
     # distance: listings without coordinates come first (by id), then nearest first.
     dist_req = ok.where(F.col("order") == "distance")
-    classes = (dist_req.groupBy("termsKey", "lat", "lng").agg(F.max("_need").alias("_need"))
+    classes = (dist_req.groupBy("_tsid", "lat", "lng").agg(F.max("_need").alias("_need"))
                .where(F.col("_need") > 0)
-               .withColumn("_cls", F.xxhash64("termsKey", "lat", "lng")))
+               .withColumn("_cls", F.xxhash64("_tsid", "lat", "lng")))
     grp_points = cands.join(rated.select("id", "latitude", "longitude"), "id")
     no_coords = grp_points.where(F.col("latitude").isNull() | F.col("longitude").isNull())
-    used_sets = classes.groupBy("termsKey").agg(F.max("_need").alias("_setNeed"))
-    null_ranked = (top_per_group(no_coords.join(used_sets, "termsKey"), ["termsKey"], [F.col("id")], cap)
+    used_sets = classes.groupBy("_tsid").agg(F.max("_need").alias("_setNeed"))
+    null_ranked = (top_per_group(no_coords.join(used_sets, "_tsid"), ["_tsid"], [F.col("id")], cap)
                    .where(F.col("rank") <= F.col("_setNeed")))
-    nulls_first = (classes.select("_cls", "termsKey", "_need").join(null_ranked, "termsKey")
+    nulls_first = (classes.select("_cls", "_tsid", "_need").join(null_ranked, "_tsid")
                    .where(F.col("rank") <= F.col("_need")).select("_cls", "id", "rank"))
-    n_null = no_coords.groupBy("termsKey").agg(F.count(F.lit(1)).alias("_nnull"))
+    n_null = no_coords.groupBy("_tsid").agg(F.count(F.lit(1)).alias("_nnull"))
     near = nearest_k(classes, grp_points, origin_id="_cls", point_id="id", k=F.col("_need"),
-                     group="termsKey")
-    near = (near.join(classes.select("_cls", "termsKey"), "_cls")
-            .join(n_null, "termsKey", "left")
+                     group="_tsid")
+    near = (near.join(classes.select("_cls", "_tsid"), "_cls")
+            .join(n_null, "_tsid", "left")
             .select("_cls", "id", (F.col("rank") + F.coalesce(F.col("_nnull"), F.lit(0))).alias("rank")))
     dist_ranked = nulls_first.unionByName(near)
     dist_pages = (dist_req.select("requestId", "offset", "limit", "lat", "lng",
-                                  F.xxhash64("termsKey", "lat", "lng").alias("_cls"))
+                                  F.xxhash64("_tsid", "lat", "lng").alias("_cls"))
                   .join(dist_ranked, "_cls")
                   .where(page_bounds(F.col("rank"), F.col("offset"), F.col("limit")))
                   .select("requestId", "rank", "id", "lat", "lng"))
