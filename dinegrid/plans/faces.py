@@ -268,10 +268,17 @@ def enrolment_rows(enrolled: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     gallery_rows = ok.select(F.lit(MAIN_COLLECTION).alias("collectionId"), "faceId",
                              F.concat(F.lit("user_"), F.col("userId").cast("string"), F.lit(".jpg"))
                              .alias("externalImageId"), F.col("ts").alias("indexedAt"), "embedding")
-    photo_rows = ok.select(photo_key("imgUrl").alias("objectKey"), "contentType", "userId")
+    photo_rows = ok.select(photo_key("imgUrl").alias("objectKey"), "contentType", "userId", "ts")
     return face_rows, gallery_rows, photo_rows
 
 
+def photo_upsert(photos: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The photo store with each upload stored under its key, replacing an older
+    object with the same key: an anti join on objectKey, then a union."""
+    return photos.join(uploads.select("objectKey"), "objectKey", "left_anti").unionByName(
+        uploads.select(*photos.columns))
+
+
 def erase_faces(face_requests: DataFrame, face: DataFrame) -> DataFrame:
     """One row per distinct erasure call: (requestId, userId, status, faceIds, objectKeys).
 

@@ -116,3 +116,13 @@ def test_enrol_then_erase_restores(spark, sf001):
     er = f.erase_faces(dels, face2)
     face3, gallery3 = f.erased_tables(er, face2, gallery2)
     assert face3.count() == t.face.count() and gallery3.count() == t.gallery.count()
+
+
+def test_photo_upsert_replaces_same_key(spark):
+    old = spark.createDataFrame([("face/user_1.jpg", "image/jpeg", 1), ("face/user_2.jpg", "image/png", 2)],
+                                "objectKey string, contentType string, userId long")
+    new = spark.createDataFrame([("face/user_2.jpg", "image/heic", 2), ("face/user_3.jpg", "image/jpeg", 3)],
+                                "objectKey string, contentType string, userId long")
+    got = sorted(tuple(r) for r in f.photo_upsert(old, new).collect())
+    assert got == [("face/user_1.jpg", "image/jpeg", 1), ("face/user_2.jpg", "image/heic", 2),
+                   ("face/user_3.jpg", "image/jpeg", 3)]
