@@ -134,10 +134,12 @@ SIGNUP_COLUMNS = ["requestId", "status", "userId", "email", "nickname", "phone"]
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Hashing is CPU-bound: spread the rows over all shuffle partitions by id, so a
-    small batch is not hashed by a single task."""
+    """Hashing is CPU-bound: spread the rows over all shuffle partitions, so a small
+    batch is not hashed by a single task.  The partitioning expression differs from
+    the requestId partitioning the rows already have, so the optimizer keeps it, and
+    an explicit partition count is not coalesced away."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, "requestId")
+    return df.repartition(parts, F.xxhash64("requestId"))
 
 
 def hash_passwords(imported: DataFrame, secret: str) -> DataFrame:

@@ -248,12 +248,16 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
 
     Columns: requestId, status, rank, the restaurant columns, cnt, avg, distance.
     """
-    v = validate_searches(searches)
+    from dinegrid.session import checkpoint_root
+    checkpoint_root(searches.sparkSession)
+    # The validated calls and the review figures feed several stages: materialise
+    # each once instead of re-deriving them for every stage.
+    v = validate_searches(searches).checkpoint(eager=True)
     ok = (v.where(F.col("status") == "ok")
           .withColumn("terms", F.coalesce(keyword_terms("keyword"), F.array().cast("array<string>")))
           .withColumn("termsKey", _terms_key(F.col("terms")))
           .withColumn("_need", F.col("offset") + F.col("limit")))
-    rated = restaurant_ratings(restaurant, review)
+    rated = restaurant_ratings(restaurant, review).checkpoint(eager=True)
     # The deepest page any call asks for; a literal bound lets Catalyst cut every
     # ranking window down to it before the shuffle.
     cap = ok.agg(F.max("_need")).first()[0] or 0
