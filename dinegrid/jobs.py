@@ -191,6 +191,11 @@ def menu_popularity(spark, root):
     return reports.menu_popularity(t.order_detail, t.menu)
 
 
+def menu_item_trends(spark, root):
+    t = Tables(spark, root)
+    return reports.menu_item_trends(t.order_detail, t.reservations, t.menu)
+
+
 def menu_price_audit(spark, root):
     return reports.menu_price_audit(Tables(spark, root).menu)
 

@@ -261,3 +261,24 @@ def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.first("jti").alias("jti"), F.min("ts").alias("sessionStart"), F.max("ts").alias("sessionEnd"),
         F.count(F.lit(1)).alias("searches"),
         F.array_sort(F.collect_set("_kw")).alias("keywords")).drop("_sid")
+
+
+def menu_item_trends(order_detail: DataFrame, reservations: DataFrame, menu: DataFrame) -> DataFrame:
+    """Weekly units ordered per menu item, with the change against the calendar week
+    before (a week without orders counts as 0).
+
+    Lines are first summed per (item, week) - a partial aggregate, so a best-selling
+    item is one row per week and map task - and the previous week is found with an
+    equi-join on (menuId, week - 7 days), not a per-item window.
+    Columns: restaurantId, menuId, menuName, week (Monday), units, orders, prevUnits, change.
+    """
+    booked = reservations.select(F.col("id").alias("orderId"), F.to_date("reservTime").alias("_day"))
+    lines = order_detail.join(booked, "orderId")
+    weekly = (lines.groupBy("menuId", F.to_date(F.date_trunc("week", F.col("_day"))).alias("week"))
+              .agg(F.sum(F.col("count").cast("long")).alias("units"), F.countDistinct("orderId").alias("orders")))
+    prev = weekly.select("menuId", F.date_add("week", 7).alias("week"), F.col("units").alias("prevUnits"))
+    items = menu.select(F.col("id").alias("menuId"), "restaurantId", "menuName")
+    out = weekly.join(prev, ["menuId", "week"], "left").join(items, "menuId")
+    prev_units = F.coalesce(F.col("prevUnits"), F.lit(0)).cast("long")
+    return out.select("restaurantId", "menuId", "menuName", "week", "units", "orders",
+                      prev_units.alias("prevUnits"), (F.col("units") - prev_units).alias("change"))

@@ -159,3 +159,14 @@ WITH s AS (SELECT userId, restaurantId,
              lag(restaurantId) OVER (PARTITION BY userId ORDER BY reservTime, id) AS prev FROM reservations)
 SELECT prev AS src, restaurantId AS dst, count(*)::DOUBLE AS w FROM s WHERE prev IS NOT NULL GROUP BY ALL
 """
+
+MENU_ITEM_TRENDS_SQL = """
+WITH w AS (
+  SELECT d.menuId, CAST(date_trunc('week', CAST(r.reservTime AS DATE)) AS DATE) AS week,
+         sum(d.count) AS units, count(DISTINCT d.orderId) AS orders
+  FROM order_detail d JOIN reservations r ON r.id = d.orderId GROUP BY ALL)
+SELECT m.restaurantId, w.menuId, m.menuName, w.week, w.units, w.orders,
+  coalesce(p.units, 0) AS prevUnits, w.units - coalesce(p.units, 0) AS change
+FROM w LEFT JOIN w p ON p.menuId = w.menuId AND p.week = w.week - INTERVAL 7 DAY
+JOIN menu m ON m.id = w.menuId
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("demand", lambda t: r.keyword_demand(t.searches), q.KEYWORD_DEMAND_SQL),
     ("sessions", lambda t: r.search_sessions(t.searches), q.SEARCH_SESSIONS_SQL),
     ("dangling", lambda t: r.dangling_references(t), q.DANGLING_REFERENCES_SQL),
+    ("trends", lambda t: r.menu_item_trends(t.order_detail, t.reservations, t.menu), q.MENU_ITEM_TRENDS_SQL),
 ]
 
 
