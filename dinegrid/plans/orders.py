@@ -219,7 +219,11 @@ def _empty_lines() -> Column:
 def order_history(reservations: DataFrame, order_detail: DataFrame, menu: DataFrame,
                   restaurant: DataFrame, page: int = HISTORY_PAGE) -> DataFrame:
     """First history page of every user: (userId, rank, orderInfo, menuInfo, restaurantInfo)."""
-    ranked = top_per_group(reservations, ["userId"], [F.desc("reservTime"), F.asc("id")], page)
+    from dinegrid.session import checkpoint_root
+    checkpoint_root(reservations.sparkSession)
+    # The page feeds both the line filter and the output: rank once.
+    ranked = top_per_group(reservations, ["userId"], [F.desc("reservTime"), F.asc("id")], page) \
+        .checkpoint(eager=True)
     lines = nested_lines(order_detail, menu, ranked)
     rest = restaurant.select(F.col("id").alias("_rid"),
                              F.struct(*[F.col(c) for c in RESTAURANT_COLUMNS]).alias("restaurantInfo"))
