@@ -83,7 +83,11 @@ def best_matches(probes: DataFrame, gallery: DataFrame, *, probe_id: str, entry_
     top = per_block.groupBy("pid").agg(
         F.min_by(F.struct("eid", "similarity"), F.struct(-F.col("similarity"), F.col("eid"))).alias("_w"))
     top = top.select("pid", F.col("_w.eid").alias("eid"), F.col("_w.similarity").alias("similarity"))
-    return top.select(F.col("pid").alias(probe_id), F.col("eid").alias(entry_id), "similarity")
+    # The matches usually feed several branches of a job: compute the products once.
+    from dinegrid.session import checkpoint_root
+    checkpoint_root(probes.sparkSession)
+    return top.select(F.col("pid").alias(probe_id), F.col("eid").alias(entry_id), "similarity") \
+        .checkpoint(eager=True)
 
 
 def similar_pairs(entries: DataFrame, *, entry_id: str, threshold: float, group: str | None = None,
