@@ -38,3 +38,41 @@ CASES = [
 def test_report_oracle(spark, root, name, job, sql):
     t = Tables(spark, root)
     assert_same(job(t), root, sql)
+
+
+def test_sessions_hot_token_and_ties_match_plain_python(spark):
+    # made-up search calls: one token holds most rows; equal ts and exact 30-minute gaps
+    import datetime as dt
+    import random
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 11, 1)
+    rows, rid = [], 0
+    for tok, n in (("hot", 400), ("a", 7), ("b", 3)):
+        t = base
+        for _ in range(n):
+            t = t + dt.timedelta(minutes=rnd.choice([0, 1, 29, 30, 31, 120]))
+            rid += 1
+            rows.append((rid, t, tok, rnd.choice([" x ", "y", None, ""])))
+    rows.append(rows[5])  # a repeated call
+    df = spark.createDataFrame(
+        [(r[0], r[1], r[2], None, None, None, None, None, r[3]) for r in rows],
+        "requestId long, ts timestamp_ntz, jti string, lat string, lng string, offset string, "
+        "limit string, order string, keyword string")
+    got = sorted((x.jti, x.sessionStart, x.sessionEnd, x.searches, tuple(x.keywords))
+                 for x in r.search_sessions(df).collect())
+    want = []
+    calls = sorted({(r[2], r[1], r[0], r[3]) for r in rows})
+    cur = None
+    for tok, ts, _, kw in calls:
+        if cur is None or cur[0] != tok or ts - cur[2] > dt.timedelta(minutes=30):
+            if cur:
+                want.append(cur)
+            cur = [tok, ts, ts, 0, set()]
+        cur[2] = ts
+        cur[3] += 1
+        if kw is not None and kw.strip():
+            cur[4].add(kw.strip())
+    want.append(cur)
+    want = sorted((c[0], c[1], c[2], c[3], tuple(sorted(c[4]))) for c in want)
+    assert got == want
+
