@@ -76,3 +76,25 @@ def test_sessions_hot_token_and_ties_match_plain_python(spark):
     want = sorted((c[0], c[1], c[2], c[3], tuple(sorted(c[4]))) for c in want)
     assert got == want
 
+
+
+def test_double_bookings_edges_match_brute_force(spark):
+    # made-up bookings: exactly 2 h apart (no overlap), 1 h 59 m apart, across bucket edges
+    import datetime as dt
+    base = dt.datetime(2024, 11, 1, 1, 0)
+    offsets = [0, 120, 239, 241, 360, 361, 600, 601, 602]
+    rows = [(i + 1, 5, 100 + i % 3, 2, base + dt.timedelta(minutes=m), 0, base, 0, 0)
+            for i, m in enumerate(offsets)]
+    rows.append((50, 6, 1, 2, base, 0, base, 0, 0))
+    df = spark.createDataFrame(rows, "id long, userId long, restaurantId long, people int, "
+                                     "reservTime timestamp_ntz, type int, createdAt timestamp_ntz, "
+                                     "isVisited int, priceSum long")
+    got = sorted(tuple(x) for x in r.double_bookings(df).collect())
+    want = []
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and a[1] == b[1] and a[2] != b[2]:
+                gap = abs((b[4] - a[4]).total_seconds())
+                if gap < 7200:
+                    want.append((a[1], a[0], b[0], a[2], b[2], int(gap // 60)))
+    assert got == sorted(want) and want
