@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinegrid.llm import decontamination, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, url_filters
+from dinegrid.llm import context_tree, decontamination, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, url_filters
 
 SHARDS = 24
 GOOD_FROM = 0.3
@@ -89,3 +89,11 @@ def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats exactly or nearly."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed_lines", F.col("kept_text").alias("text"))
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of every document under a context-tree model of the other folds."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    out = context_tree.score_texts(docs, learn=~held_out)
+    return out.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
