@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinegrid.llm.set_index import saved
+from dinegrid.llm.storage import saved
 from dinegrid.llm.wordhash import Words, chunks, flat, ranges
 
 DEPTH = 5

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinegrid.llm import context_tree, decontamination, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, url_filters
+from dinegrid.llm.storage import saved
 
 SHARDS = 24
 GOOD_FROM = 0.3
@@ -53,7 +54,9 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document and whether the adaptive rules keep it."""
     docs = table(spark, root, "documents").select("doc_id", "text", "lang", "source")
-    return quality_rules.judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    # The texts are read once; what follows needs only their measures.
+    measured = saved(quality_rules.measures(docs).drop("text"))
+    return quality_rules.judge(measured).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                             "base_failed", "kept", "reasons")
 
 

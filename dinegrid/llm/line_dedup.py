@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinegrid.llm import set_index
-from dinegrid.llm.set_index import Kind, may_match, saved
+from dinegrid.llm.set_index import Kind, may_match
+from dinegrid.llm.storage import saved
 
 
 def _later(compared: DataFrame, percent: int) -> DataFrame:

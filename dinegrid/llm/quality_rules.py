@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.llm.storage import saved
+
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -36,10 +38,8 @@ def _repeated_words(words: Column, n: Column) -> Column:
     Windows are compared whole.  Sorting them with their positions brings equal ones
     together, so the work stays n log n for texts of any length.
     """
-    third = F.slice(words, F.lit(3), F.greatest(n - 2, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(n - 2, F.lit(0))),
-                       F.slice(words, F.lit(2), F.greatest(n - 2, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
-    windows = F.zip_with(pairs, third, lambda a, b: F.concat(a, F.lit(" "), b))
+    windows = F.transform(F.slice(words, F.lit(1), F.greatest(n - 2, F.lit(0))),
+                          lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1), F.lit(" "), F.get(words, i + 2)))
 
     def covered(w: Column) -> Column:
         m = F.size(w)
@@ -77,10 +77,10 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 def cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """(lang, source, limit_<measure>...): one row per group, from merged quantile sketches."""
     sketches = [F.kll_sketch_agg_double(m).alias(m) for m in MARGIN]
-    groups = measured.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(F.count(F.lit(1)).alias("_n"), *sketches)
+    groups = saved(measured.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(F.count(F.lit(1)).alias("_n"), *sketches))
     name = lambda level: [F.kll_merge_agg_double(m).alias(f"{level}_{m}") for m in MARGIN]
     langs = groups.groupBy("_lang").agg(F.sum("_n").alias("_lang_n"), *name("lang"))
-    whole = groups.groupBy(F.lit(1).alias("_one")).agg(*name("all"))
+    whole = groups.agg(*name("all")).withColumn("_one", F.lit(1))
     near = (groups.join(langs.withColumnRenamed("_lang", "_l"), F.col("_lang").eqNullSafe(F.col("_l")))
             .withColumn("_one", F.lit(1)).join(whole, "_one"))
     limits = []
@@ -91,16 +91,15 @@ def cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source") ->
     return near.select("_lang", "_source", *limits)
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """``docs`` with its measures, ``base_failed``, ``kept`` and ``reasons``.
+def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+    """The result of :func:`measures` with ``base_failed``, ``kept`` and ``reasons``.
 
     base_failed: fewer than 50 words, or over half of the words in repeated three-word
     windows.  Other documents are kept unless a measure passes the cutoff of their
     group; ``reasons`` names those measures.  A null language or source forms a group of
     its own, and repeated rows are judged alike.
     """
-    d = measures(docs, text)
-    d = d.withColumns({
+    d = measured.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         "symbol_share": F.coalesce(F.try_divide("n_symbols", "word_chars"), F.lit(0.0)),
         "line_share": F.coalesce(F.try_divide(100 * F.col("n_dup_lines"), F.col("n_words")), F.lit(0.0)),

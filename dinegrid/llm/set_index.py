@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinegrid.llm.wordhash import Words, chunks, mix, ranges, span_hash
-from dinegrid.session import checkpoint_root
 
 #: Cells of the tables that words and shingles are counted in: 4 MB each, whatever the input.
 CELL_BITS = 20
@@ -44,12 +43,6 @@ class Sets(NamedTuple):
     members: np.ndarray
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _segments(words: Words, lines: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, line, first word, words) of each document or line that has a word."""
     counts = np.diff(words.first)
