@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.llm.columns import unwrapped
 from dinegrid.llm.storage import saved
 from dinegrid.llm.wordhash import Words, chunks, flat, ranges
 
@@ -154,6 +155,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", common_words
     read as words and one end; null counts as empty.  Adds n_tokens, n_known (tokens seen
     in learning), train_tokens, base_score (single-word counts plus one) and score.
     Repeated rows are scored, and learned from, as often as they occur.
+    The new columns replace input columns of their names.
     """
     words = saved(vocabulary(docs, text, learn))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
@@ -194,13 +196,13 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", common_words
             yield pa.concat_arrays(out)
 
     seen = F.arrow_udf(read, "words long, known long, base double, p double, rare array<binary>")(F.col(text))
-    part = saved(docs.select(*rest, seen.alias("_seen")).withColumn("_row", F.monotonically_increasing_id()))
+    part = saved(docs.select(F.struct(*rest).alias("row"), seen.alias("_seen")).withColumn("_row", F.monotonically_increasing_id()))
     base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
     figures_of = lexicon.select("word", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"), "p")
     odd = part.select("_row", F.explode("_seen.rare").alias("word")).join(figures_of, "word").select("_row", "known", "base", "p")
     end = figures_of.where(F.col("word") == F.lit(END)).select("known", "base", "p").first() or (0, 0.0, 0.0)
     sums = odd.groupBy("_row").agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "p")])
     plus = lambda c, e: F.col(f"_seen.{c}") + F.coalesce(f"_{c}", F.lit(0)) + F.lit(e)
-    return part.join(sums, "_row", "left").select(
-        *rest, (F.col("_seen.words") + 1).alias("n_tokens"), plus("known", end[0]).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-        plus("base", end[1]).alias("base_score"), plus("p", end[2]).alias("score"))
+    return unwrapped(part.join(sums, "_row", "left"), rest, {
+        "n_tokens": F.col("_seen.words") + 1, "n_known": plus("known", end[0]), "train_tokens": F.lit(int(total)).cast("long"),
+        "base_score": plus("base", end[1]), "score": plus("p", end[2])})

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinegrid.llm import set_index
+from dinegrid.llm.columns import field, unwrapped, wrapped
 from dinegrid.llm.set_index import Kind, may_match
 from dinegrid.llm.storage import saved
 
@@ -31,10 +32,11 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     by ``width``-word shingles (a shorter line is one shingle).  Lines are ordered by
     document id and place; null ids come last.  Blank lines stay.  A null text stays null and
     has no lines.  Rows equal in id and text are one document: all keep the same lines.
+    The new columns replace input columns of their names.
     """
     kind = Kind(width, True, False, percent)
-    keyed = docs.withColumns({"_doc": F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id")), "_text": F.xxhash64(text)})
-    rows = keyed.select(F.col(doc_id).alias("id"), F.col("_text").alias("hash"), F.col(text).alias("text"))
+    keyed = wrapped(docs).withColumns({"doc": F.struct(field(doc_id).isNull().alias("last"), field(doc_id).alias("id")), "hash": F.xxhash64(field(text))})
+    rows = keyed.select("doc.id", "hash", field(text).alias("text"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "hash", "line")
     index = saved(set_index.index_sets(rows, ["id", "hash"], "text", kind).select(place.alias("at"), "n", F.struct("id1", "id2").alias("set"), "prefix"))
     distinct = index.groupBy("set").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -60,7 +62,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     doubtful = firsts.join(late, "set", "left").where("late or copies > 1")
     gone = (index.select("set", "at").join(doubtful, "set").where(F.coalesce("late", F.lit(False)) | (F.col("at") != F.col("first")))
-            .groupBy(F.struct("at.last", "at.id").alias("_d"), F.col("at.hash").alias("_h")).agg(F.collect_set("at.line").alias("_gone")))
+            .groupBy(F.struct("at.last", "at.id").alias("doc"), F.col("at.hash").alias("hash")).agg(F.collect_set("at.line").alias("gone")))
 
     def drop(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, removed in batches:
@@ -73,6 +75,6 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             yield pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(less, pa.int64())],
                                              names=["kept_text", "n_lines", "n_removed_lines"])
 
-    joined = keyed.join(gone, (F.col("_doc") == F.col("_d")) & (F.col("_text") == F.col("_h")), "left")
-    out = joined.withColumn("_kept", F.arrow_udf(drop, "kept_text string, n_lines long, n_removed_lines long")(F.col(text), F.col("_gone")))
-    return out.select(*docs.columns, "_kept.*")
+    kept = F.arrow_udf(drop, "kept_text string, n_lines long, n_removed_lines long")(field(text), F.col("gone"))
+    out = keyed.join(gone, ["doc", "hash"], "left").withColumn("kept", kept)
+    return unwrapped(out, docs.columns, {c: f"kept.{c}" for c in ("kept_text", "n_lines", "n_removed_lines")})

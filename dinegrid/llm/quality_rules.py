@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.llm.columns import field, unwrapped, wrapped
 from dinegrid.llm.storage import saved
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -58,20 +59,20 @@ def _repeated_words(words: Column, n: Column) -> Column:
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with counts of each whole text; null and empty texts count nothing.
 
-    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_capitals (long).
+    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_capitals (long),
+    which replace input columns of their names.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole = F.coalesce(field(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
-    d = docs.withColumn("_words", _words(whole)).withColumn("_lines", lines)
-    n = F.size("_words")
-    return d.withColumns({
+    n = F.size("words")
+    return unwrapped(wrapped(docs).withColumns({"words": _words(whole), "lines": lines}), docs.columns, {
         "n_words": n.cast("long"),
         "word_chars": F.length(F.translate(whole, BLANKS, "")).cast("long"),
         "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": _repeated_words(F.col("_words"), n),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        "n_repeat_words": _repeated_words(F.col("words"), n),
         "n_capitals": (F.length(whole) - F.length(F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))).cast("long"),
-    }).drop("_words", "_lines")
+    })
 
 
 def cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -99,14 +100,14 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> Da
     group; ``reasons`` names those measures.  A null language or source forms a group of
     its own, and repeated rows are judged alike.
     """
-    d = measured.withColumns({
-        "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-        "symbol_share": F.coalesce(F.try_divide("n_symbols", "word_chars"), F.lit(0.0)),
-        "line_share": F.coalesce(F.try_divide(100 * F.col("n_dup_lines"), F.col("n_words")), F.lit(0.0)),
-        "capital_share": F.coalesce(F.try_divide("n_capitals", "word_chars"), F.lit(0.0)),
+    share = lambda n, of: F.coalesce(F.try_divide(field(n), field(of)), F.lit(0.0))
+    d = wrapped(measured).withColumns({
+        "lang": field(lang), "source": field(source), "symbol_share": share("n_symbols", "word_chars"),
+        "line_share": 100 * share("n_dup_lines", "n_words"), "capital_share": share("n_capitals", "word_chars"),
     })
-    limits = cutoffs(d, lang, source)
-    joined = d.join(limits, d[lang].eqNullSafe(limits["_lang"]) & d[source].eqNullSafe(limits["_source"]), "left")
+    limits = cutoffs(d)
+    joined = d.join(limits, d["lang"].eqNullSafe(limits["_lang"]) & d["source"].eqNullSafe(limits["_source"]), "left")
     over = F.array_compact(F.array(*[F.when(F.col(m) > F.col(f"limit_{m}"), F.lit(m)) for m in MARGIN]))
-    return (joined.withColumn("reasons", over).withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
-            .drop("_lang", "_source", *[f"limit_{m}" for m in MARGIN], *MARGIN, "n_capitals"))
+    failed = (field("n_words") < MIN_WORDS) | (100 * field("n_repeat_words") > MAX_REPEATED_PERCENT * field("n_words"))
+    return unwrapped(joined.withColumn("reasons", over), [c for c in measured.columns if c != "n_capitals"], {
+        "base_failed": failed, "kept": ~failed & (F.size("reasons") == 0), "reasons": "reasons"})

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from dinegrid.llm.columns import field, unwrapped, wrapped
 
 KEY_BITS = 63
 STEPS = (12, 24, 36, 48, 63, 75, 87, 99, 111, 126)
@@ -97,10 +98,11 @@ def shard_rows(rows: DataFrame, shards: int, size: str, group: list[str], ids: l
     ``tolerance`` of a shard.  Rows equal in ``group`` share a shard unless the cut that
     passes through them can't be moved to their edge within the tolerance.  Rows equal in
     ``group`` and ``ids`` can't be told apart and always stay together.
+    The new columns replace input columns of their names.
     """
-    keyed = rows.withColumns({
-        "_size": F.coalesce(F.col(size), F.lit(0)).cast("long"),
-        "_k1": F.shiftrightunsigned(F.xxhash64(*group), 1), "_k2": F.shiftrightunsigned(F.xxhash64(*ids), 1),
+    keyed = wrapped(rows).withColumns({
+        "_size": F.coalesce(field(size), F.lit(0)).cast("long"),
+        "_k1": F.shiftrightunsigned(F.xxhash64(*map(field, group)), 1), "_k2": F.shiftrightunsigned(F.xxhash64(*map(field, ids)), 1),
     })
     per = max(1, -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards))
     parts = per * shards  # a shard is sorted by several tasks
@@ -114,7 +116,6 @@ def shard_rows(rows: DataFrame, shards: int, size: str, group: list[str], ids: l
     before = Window.partitionBy(F.floor(F.col("_part") / per)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     begins = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_begin"))
     placed = keyed.repartitionById(parts, F.col("_part"))
-    place = Window.partitionBy("_part").orderBy("_k1", "_k2", *ids)
-    return (placed.withColumn("_row", F.row_number().over(place)).join(F.broadcast(begins), "_part")
-            .withColumns({"shard": F.floor(F.col("_part") / per).cast("int"), "slot": F.col("_begin") + F.col("_row") - 1})
-            .drop("_size", "_k1", "_k2", "_part", "_begin", "_row"))
+    place = Window.partitionBy("_part").orderBy("_k1", "_k2", *map(field, ids))
+    numbered = placed.withColumn("_row", F.row_number().over(place)).join(F.broadcast(begins), "_part")
+    return unwrapped(numbered, rows.columns, {"shard": F.floor(F.col("_part") / per).cast("int"), "slot": F.col("_begin") + F.col("_row") - 1})

@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.llm.columns import field, unwrapped, wrapped
 from dinegrid.llm.wordhash import Words, chunks, ranges, span_hash
 
 WIDTH = 35
@@ -32,7 +33,7 @@ CHUNK_BYTES = 8 << 20
 PARCELS = "bucket int, parcel binary"
 #: key1 and key2 identify a text, and words [first, first + count) of it are covered.
 COVERED = "key1 long, key2 long, span long"
-SHIFT = 24
+SHIFT = 31
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -145,13 +146,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", width: int = WIDTH) -> D
 
     A word goes if a window of ``width`` words around it occurs anywhere else too, in
     another text or again in the same one.  Windows are judged on the input, so all copies
-    go, also of repeated rows.  The words that stay are joined by single spaces.  Null
+    go, also of repeated rows.  The new columns replace input columns of their names.  The words that stay are joined by single spaces.  Null
     and empty texts have no words and give an empty ``kept_text``.
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * BUCKETS_PER_PARTITION
-    keyed = docs.withColumns({"_key1": F.xxhash64(text), "_key2": F.xxhash64(F.lit(width), text)})
+    keyed = wrapped(docs).withColumns({"key1": F.xxhash64(field(text)), "key2": F.xxhash64(F.lit(width), field(text))})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,9 +182,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", width: int = WIDTH) -> D
             yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
                                               pa.array([r[2] for r in rows], pa.int64())], names=["kept_text", "n_words", "n_removed"])
 
-    parcels = keyed.select("_key1", "_key2", text).mapInArrow(pack, PARCELS)
+    parcels = keyed.select("key1", "key2", field(text)).mapInArrow(pack, PARCELS)
     spans = parcels.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(count, COVERED)
-    covered = spans.groupBy("key1", "key2").agg(F.collect_set("span").alias("_spans"))
-    joined = keyed.join(covered, (keyed["_key1"] == covered["key1"]) & (keyed["_key2"] == covered["key2"]), "left")
-    out = joined.withColumn("_kept", F.arrow_udf(drop, "kept_text string, n_words long, n_removed long")(F.col(text), F.col("_spans")))
-    return out.select(*docs.columns, "_kept.*")
+    covered = spans.groupBy("key1", "key2").agg(F.collect_set("span").alias("spans"))
+    kept = F.arrow_udf(drop, "kept_text string, n_words long, n_removed long")(field(text), F.col("spans"))
+    out = keyed.join(covered, ["key1", "key2"], "left").withColumn("kept", kept)
+    return unwrapped(out, docs.columns, {c: f"kept.{c}" for c in ("kept_text", "n_words", "n_removed")})

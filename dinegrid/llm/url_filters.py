@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from dinegrid.llm.columns import field, unwrapped, wrapped
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TOKEN = "[A-Za-z0-9]+"
@@ -65,6 +66,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     alphabetically last of equally long ones).  ``rule`` names the site rule,
     ``pattern_rule`` another rule that decided.  Equal URLs are judged once; a null URL
     or one without ``://`` has an empty host and path and gets the default verdict.
+    The new columns replace input columns of their names.
     """
     urls = pages.select(F.col(url).alias("_url")).where(F.col("_url").isNotNull()).distinct()
     target = F.concat(host_of(F.col("_url")), path_of(F.col("_url")))
@@ -81,10 +83,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     fits = tokens.join(index, "_token").where(F.rlike("_target", F.col("pattern")))
     rank = F.struct("site", F.length("rule"), "rule", "verdict")
     best = fits.groupBy("_url").agg(F.max(rank).alias("_best"))
-    out = pages.join(best, pages[url] == best["_url"], "left")
-    return out.withColumns({
-        "host": host_of(F.col(url)), "path": path_of(F.col(url)),
+    return unwrapped(wrapped(pages).join(best, field(url) == F.col("_url"), "left"), pages.columns, {
+        "host": host_of(field(url)), "path": path_of(field(url)),
         "rule": F.when(F.col("_best.site"), F.col("_best.rule")),
         "pattern_rule": F.when(~F.col("_best.site"), F.col("_best.rule")),
         "verdict": F.coalesce("_best.verdict", F.lit(default)),
-    }).drop("_url", "_best")
+    })
