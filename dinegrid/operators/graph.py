@@ -1,9 +1,10 @@
 """Iterative graph algorithms on DataFrames: connected components and PageRank.
 
 Each round is a join and a grouped aggregate over the edge list; the driver only
-reads one number per round to decide whether to stop.  Every few rounds the state
-is checkpointed to the shared folder (``spark.checkpoint.dir``), which cuts the
-lineage so a lost executor recomputes at most a few rounds.
+reads one number per round to decide whether to stop.  Every round's state is
+checkpointed to the shared folder (``spark.checkpoint.dir``), which cuts the lineage so
+that a lost executor recomputes one round at most.  A loop that reaches its limit of
+rounds unsettled raises an error.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 from dinegrid.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -46,8 +45,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -77,5 +76,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0]
         rank = new.drop("_prev")
         if delta is None or delta < tol:
-            break
-    return rank.select("node", "score")
+            return rank.select("node", "score")
+    raise RuntimeError(f"scores did not settle in {max_rounds} rounds")

@@ -20,4 +20,4 @@ def top_per_group(df: DataFrame, partition: list[str], order: list[Column], n: i
 
 def page_bounds(rank: Column, offset: Column, limit: Column) -> Column:
     """``LIMIT offset, limit`` as a predicate on a 1-based rank."""
-    return (rank > offset) & (rank <= offset + limit)
+    return (rank > offset) & (rank - offset <= limit)

@@ -21,7 +21,11 @@ PASSWORD_MIN, PASSWORD_MAX = 4, 12
 
 
 def _body() -> Column:
-    return F.try_parse_json("body")
+    """The body as one JSON value, null when more text follows it (the parser stops at its end)."""
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(held, "$.body", "variant"))
 
 
 def _field_type(v: Column, name: str) -> Column:

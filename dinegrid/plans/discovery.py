@@ -61,8 +61,9 @@ def validate_search_rows(s: DataFrame) -> DataFrame:
     lat, lng, off, lim, order = (F.col(c) for c in ("lat", "lng", "offset", "limit", "order"))
     order_n = (F.when(_missing(order), F.lit("distance"))
                .when(order == F.lit("dist"), F.lit("distance")).otherwise(order))
-    lat_v = strip_ws(lat).try_cast("double")
-    lng_v = strip_ws(lng).try_cast("double")
+    # Casts read "nan" without a sign only.
+    number = lambda c: F.regexp_replace(strip_ws(c), r"^[+-](?=(?i:nan)$)", "").try_cast("double")
+    lat_v, lng_v = number(lat), number(lng)
     off_v = F.when(_missing(off), F.lit(0)).otherwise(strip_ws(off).try_cast("long"))
     lim_v = F.when(_missing(lim), F.lit(DEFAULT_LIMIT)).otherwise(strip_ws(lim).try_cast("long"))
     bad_number = (~lat.rlike(NUMBER_TEXT) | ~lng.rlike(NUMBER_TEXT)
@@ -253,11 +254,12 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
     # The validated calls and the review figures feed several stages: materialise
     # each once instead of re-deriving them for every stage.
     v = validate_searches(searches).checkpoint(eager=True)
+    rated = restaurant_ratings(restaurant, review).checkpoint(eager=True)
+    listings = rated.count()  # no page goes deeper
     ok = (v.where(F.col("status") == "ok")
           .withColumn("terms", F.coalesce(keyword_terms("keyword"), F.array().cast("array<string>")))
           .withColumn("termsKey", _terms_key(F.col("terms")))
-          .withColumn("_need", F.col("offset") + F.col("limit")))
-    rated = restaurant_ratings(restaurant, review).checkpoint(eager=True)
+          .withColumn("_need", F.least(F.coalesce(F.try_add("offset", "limit"), F.lit(listings)), F.lit(listings))))
     # The deepest page any call asks for; a literal bound lets Catalyst cut every
     # ranking window down to it before the shuffle.
     cap = ok.agg(F.max("_need")).first()[0] or 0

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.functions.timefmt import wall_micros
 from dinegrid.functions.urls import PHOTO_BASE_URL, photo_key, photo_url
 from dinegrid.operators.similarity import best_matches, similar_pairs
 
@@ -212,8 +213,8 @@ def early_visit_marks(checkins: DataFrame, reservations: DataFrame, hours: int =
     m = checkins.where(F.col("markedId").isNotNull())
     r = reservations.select(F.col("id").alias("markedId"), "reservTime")
     j = m.join(r, "markedId")
-    ahead = (F.unix_micros(F.col("reservTime").cast("timestamp"))
-             - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    ahead = (wall_micros("reservTime")
+             - wall_micros("ts")) / F.lit(3_600_000_000.0)
     return (j.withColumn("hoursAhead", ahead).where(F.col("hoursAhead") > hours)
             .select("requestId", "markedId", "restaurantId", "userId", "ts", "reservTime", "hoursAhead"))
 

@@ -50,11 +50,25 @@ def _int(c: Column, t: str) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast(t))
 
 
+def _single_object(body: str) -> Column:
+    """The body as one JSON object, null when anything else stands before or after it.
+
+    The parser stops at the end of the first value.  Set inside a list and inside another
+    object, a body with more text after its object can't be read both ways.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(ORDER_BODY_SCHEMA), strict)
+    held = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), StructType([StructField("body", ORDER_BODY_SCHEMA)]), strict)
+    return F.when(F.size(listed) == 1, held["body"])
+
+
 def parse_order_bodies(order_requests: DataFrame) -> DataFrame:
-    """One row per distinct call: typed fields and status ok, or bad_json with the raw body."""
+    """One row per distinct call: typed fields and status ok, or bad_json with the raw body.
+
+    A call whose total doesn't fit a 64-bit number is rejected too.
+    """
     r = order_requests.dropDuplicates(["requestId"])
-    b = F.from_json("body", ORDER_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    r = r.withColumn("_b", b)
+    r = r.withColumn("_b", _single_object("body"))
     people = _int(F.col("_b.people"), "int")
     typ = _int(F.col("_b.type"), "int")
     rt_text = F.col("_b.reservTime")
@@ -70,7 +84,7 @@ def parse_order_bodies(order_requests: DataFrame) -> DataFrame:
                         & x["price"].isNotNull() & x["count"].isNotNull())
     ok = (F.col("_b").isNotNull() & F.col("_people").isNotNull() & F.col("_type").isNotNull()
           & F.col("_rt").isNotNull() & F.col("_lines").isNotNull()
-          & F.coalesce(lines_ok, F.lit(False)))
+          & F.coalesce(lines_ok, F.lit(False)) & total_price(F.col("_lines")).isNotNull())
     return r.select(
         "requestId", F.when(ok, F.lit("ok")).otherwise(F.lit("bad_json")).alias("status"),
         "ts", "userId", "restaurantId",
@@ -82,9 +96,12 @@ def parse_order_bodies(order_requests: DataFrame) -> DataFrame:
 
 
 def total_price(lines: Column) -> Column:
-    """-1 when any line price is exactly -1, else the sum of price x count (0 when empty)."""
+    """-1 when any line price is exactly -1, else the sum of price x count (0 when empty).
+
+    Null when the sum is too large for a 64-bit number.
+    """
     summed = F.aggregate(lines, F.lit(0).cast("long"),
-                         lambda acc, x: acc + x["price"] * x["count"].cast("long"))
+                         lambda acc, x: F.try_add(acc, F.try_multiply(x["price"], x["count"].cast("long"))))
     return F.when(F.exists(lines, lambda x: x["price"] == F.lit(UNKNOWN_PRICE)),
                   F.lit(UNKNOWN_PRICE).cast("long")).otherwise(summed)
 

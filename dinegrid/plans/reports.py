@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinegrid.functions.timefmt import wall_micros, wall_time
 from dinegrid.functions.stats import mean_half_up_4
 from dinegrid.functions.text import normalized_email
 from dinegrid.operators.ranking import top_per_group
@@ -58,14 +59,14 @@ def revenue_by_month(reservations: DataFrame) -> DataFrame:
 
 def peak_slots(reservations: DataFrame) -> DataFrame:
     """Busiest 30-minute slot per restaurant by guests (ties to the earliest slot)."""
-    secs = F.unix_micros(F.col("reservTime").cast("timestamp")) / F.lit(1_000_000)
-    slot = F.timestamp_seconds(F.floor(secs / SLOT_SECONDS) * SLOT_SECONDS).cast("timestamp_ntz")
+    secs = wall_micros("reservTime") / F.lit(1_000_000)
+    slot = wall_time(F.floor(secs / SLOT_SECONDS) * SLOT_SECONDS)
     per = reservations.withColumn("slot", slot).groupBy("restaurantId", "slot").agg(
         F.coalesce(F.sum(F.col("people").cast("long")), F.lit(0)).alias("guests"),
         F.count(F.lit(1)).alias("bookings"))
     best = per.groupBy("restaurantId").agg(
         F.max_by(F.struct("slot", "guests", "bookings"),
-                 F.struct(F.col("guests"), F.lit(0) - F.unix_micros(F.col("slot").cast("timestamp"))))
+                 F.struct(F.col("guests"), F.lit(0) - wall_micros("slot")))
         .alias("b"))
     return best.select("restaurantId", "b.slot", "b.guests", "b.bookings")
 
@@ -83,8 +84,8 @@ def user_order_summary(reservations: DataFrame, snapshot: dt.datetime = SNAPSHOT
 
 
 def lead_time_profile(reservations: DataFrame) -> DataFrame:
-    micros = (F.unix_micros(F.col("reservTime").cast("timestamp"))
-              - F.unix_micros(F.col("createdAt").cast("timestamp")))
+    micros = (wall_micros("reservTime")
+              - wall_micros("createdAt"))
     minutes = micros / F.lit(60_000_000.0)
     bucket = (F.when(minutes < 1440, F.lit("same_day")).when(minutes < 4320, F.lit("1_3_days"))
               .when(minutes < 10080, F.lit("4_7_days")).otherwise(F.lit("later")))
@@ -198,7 +199,7 @@ def double_bookings(reservations: DataFrame, hours: int = 2) -> DataFrame:
     bookings, which also splits a very active user across many keys.
     """
     width = hours * 3600
-    secs = F.unix_micros(F.col("reservTime").cast("timestamp")) / F.lit(1_000_000)
+    secs = wall_micros("reservTime") / F.lit(1_000_000)
     r = reservations.select("id", "userId", "restaurantId", "reservTime",
                             F.floor(secs / width).cast("long").alias("_b"))
     a = r.select(*[F.col(c).alias(f"{c}1") for c in ("id", "userId", "restaurantId", "reservTime")],
@@ -207,8 +208,8 @@ def double_bookings(reservations: DataFrame, hours: int = 2) -> DataFrame:
          .select(*[F.col(c).alias(f"{c}2") for c in ("id", "userId", "restaurantId", "reservTime")],
                  F.col("_b")))
     j = a.join(b, (a["_b"] == b["_b"]) & (F.col("userId1") == F.col("userId2")))
-    diff = (F.unix_micros(F.col("reservTime2").cast("timestamp"))
-            - F.unix_micros(F.col("reservTime1").cast("timestamp")))
+    diff = (wall_micros("reservTime2")
+            - wall_micros("reservTime1"))
     limit = F.lit(width * 1_000_000)
     j = j.where((F.col("id1") < F.col("id2")) & (F.col("restaurantId1") != F.col("restaurantId2"))
                 & (F.abs(diff) < limit))
@@ -252,7 +253,7 @@ def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
     s = searches.dropDuplicates(["requestId"]).where(F.col("jti").isNotNull()).select(
         "requestId", "jti", "ts", "keyword")
     ix = with_previous(indexed(s, ["jti", "ts", "requestId"]), "jti", ["ts"])
-    gap = F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("prev_ts").cast("timestamp"))
+    gap = wall_micros("ts") - wall_micros("prev_ts")
     opens = F.when(F.col("prev_ts").isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
     s = running_sum(ix, opens, "_sid")
     kw = F.regexp_replace(F.col("keyword"), r"^\s+|\s+$", "")

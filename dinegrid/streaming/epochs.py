@@ -33,11 +33,11 @@ def read_epochs(spark: SparkSession, folder: str, before: int | None = None) ->
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``<folder>/<name>*.parquet`` with the table's declared schema,
+    """A stream over ``<folder>/<name>*.parquet``, files or folders of part files, with the table's declared schema,
     in arrival order (one file per micro-batch by default), with each row's file and
     position kept as ``_file``, ``_fileTime`` and ``_row``."""
     s = (spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
-         .option("pathGlobFilter", f"{name}*.parquet").parquet(folder))
+         .option("pathGlobFilter", "*.parquet").parquet(f"{folder}/{name}*.parquet"))
     return s.select("*", F.col("_metadata.file_name").alias("_file"),
                     F.col("_metadata.file_modification_time").alias("_fileTime"),
                     F.col("_metadata.row_index").alias("_row"))

@@ -69,11 +69,11 @@ def test_recommendations_exclude_booked(spark, sf001):
     for r in rows:
         per.setdefault(r.userId, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per.values())
-    # the 30 most booked restaurants are always candidates, so light users get all ten
-    counts = {}
+    # whoever has ten unbooked restaurants left gets ten
+    listed, counts = t.restaurant.count(), {}
     for u, _ in booked:
         counts[u] = counts.get(u, 0) + 1
-    assert all(len(per.get(u, [])) == 10 for u, n in counts.items() if n < 20)
+    assert all(len(per.get(u, [])) == 10 for u, n in counts.items() if n <= listed - 10)
 
 
 def test_reach_and_quantiles_within_bounds(spark, sf01):
