@@ -34,13 +34,14 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     has no lines.  Rows equal in id and text are one document: all keep the same lines.
     The new columns replace input columns of their names.
     """
-    kind = Kind(width, True, False, percent)
+    kind = Kind(width, True, False, percent, 1)
     keyed = wrapped(docs).withColumns({"doc": F.struct(field(doc_id).isNull().alias("last"), field(doc_id).alias("id")), "hash": F.xxhash64(field(text))})
     rows = keyed.select("doc.id", "hash", field(text).alias("text"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "hash", "line")
-    index = saved(set_index.index_sets(rows, ["id", "hash"], "text", kind).select(place.alias("at"), "n", F.struct("id1", "id2").alias("set"), "prefix"))
-    distinct = index.groupBy("set").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    firsts = saved(distinct.select("set", "first", "copies"))
+    index = saved(set_index.index_sets(rows, ["id", "hash"], "text", kind).select(place.alias("at"), "n", F.struct("id1", "id2").alias("set"), "prefix", "sketch"))
+    distinct = index.groupBy("set").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"))
+    firsts = saved(distinct.select("set", "first", "copies", "sketch"))
+    homes = firsts.select("set", "first.id", "first.hash")
 
     # The line with the most copies leads its lists: edited versions mostly match it.
     listed = saved(set_index.lists(distinct, F.struct(-F.col("copies"), "first")))
@@ -49,8 +50,12 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
              .select(F.col("lead.set").alias("a"), F.col("set").alias("b"), F.col("lead.n").alias("n1"), F.col("n").alias("n2"),
                      F.col("lead._lead.first").alias("first1")).distinct())
     pairs = pairs.join(firsts.select(F.col("set").alias("b"), F.col("first").alias("first2")), "b")
-    sets = saved(set_index.fetch_sets(rows, "text", kind, listed.where(near | (F.col("many") > 2)).select("set").distinct()))
-    late = saved(_later(set_index.overlaps(pairs, sets), percent))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = saved(set_index.open_pairs(pairs, firsts, kind))
+        return _later(set_index.overlaps(pairs, set_index.fetch_sets(rows, ["id", "hash"], "text", kind, pairs, homes)), percent)
+
+    late = saved(similar(pairs))
 
     # Lines that no leader settled are compared with all earlier ones in their lists.
     rest = listed.where((F.col("many") > 2) & (F.col("set") != F.col("lead.set"))).select("member", "set", "n", "place").join(firsts.select("set", "first"), "set")
@@ -58,7 +63,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     c = F.col
     pairs = (x.join(y, (c("x.member") == c("y.member")) & (c("y.first") < c("x.first")) & may_match(c("x.n"), c("x.place"), c("y.n"), c("y.place"), percent))
              .select(c("y.set").alias("a"), c("x.set").alias("b"), c("y.n").alias("n1"), c("x.n").alias("n2"), c("y.first").alias("first1"), c("x.first").alias("first2")).distinct())
-    late = late.union(_later(set_index.overlaps(pairs, sets), percent)).select("set", F.lit(True).alias("late"))
+    late = late.union(similar(pairs)).select("set", F.lit(True).alias("late"))
 
     doubtful = firsts.join(late, "set", "left").where("late or copies > 1")
     gone = (index.select("set", "at").join(doubtful, "set").where(F.coalesce("late", F.lit(False)) | (F.col("at") != F.col("first")))

@@ -3,8 +3,8 @@
 Relations between sets save most comparisons.  Equal sets count as one.  In every index
 list a leading set is compared with the others first; lists whose sets that already
 joined into one component are skipped whole.  Elsewhere, what two sets share with their
-leader bounds what they can share with each other, and only pairs that the bound leaves
-open are compared.
+leader bounds what they can share with each other, and only pairs that this bound and the
+sets' sketches leave open are compared.
 """
 
 from __future__ import annotations
@@ -31,18 +31,18 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shingles and link with nothing; rows with a null id form no component.  Documents
     with equal sets always link.
     """
-    kind = Kind(width, False, True, percent)
+    kind = Kind(width, False, True, percent, 4)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     index = saved(set_index.index_sets(rows, ["doc_id"], "text", kind).withColumn("set", F.struct("id1", "id2")).drop("line", "id1", "id2"))
-    distinct = index.groupBy("set").agg(F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    distinct = index.groupBy("set").agg(F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"))
+    homes, sketches = distinct.select("set", F.col("low").alias("doc_id")), distinct.select("set", "sketch")
     # Sets of middling size lead, as their length fits the most others.
     listed = saved(set_index.lists(distinct, F.struct("n", "low")))
 
     first = (listed.where((F.col("set") != F.col("lead.set")) & may_match(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent))
              .select(F.col("lead.set").alias("a"), F.col("set").alias("b"), F.col("lead.n").alias("n1"), F.col("n").alias("n2")).distinct())
-    sets = saved(set_index.fetch_sets(rows, "text", kind, listed.where(may_match(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent)
-                                                                       | (F.col("many") > 2)).select("set").distinct()))
-    compared = saved(set_index.overlaps(first, sets))
+    first = saved(set_index.open_pairs(first, sketches, kind))
+    compared = saved(set_index.overlaps(first, set_index.fetch_sets(rows, ["doc_id"], "text", kind, first, homes)))
     edges = _links(compared, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     vertices = edges.select(F.col("src").alias("v")).union(edges.select("dst"))
     groups = connected_components(vertices, edges)
@@ -55,15 +55,17 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rest = (rest.join(mixed, "member").withColumn("_a", F.col("lead.set")).join(known, ["_a", "set"], "left")
             .where(F.col("set") != F.col("_a"))
             .select("member", "set", "n", "place", "component", F.coalesce("common", F.least("n", F.col("lead.n"))).alias("shared"), F.coalesce("common", F.lit(0)).alias("sure")))
-    rest = saved(rest)
+    rest = saved(rest.join(sketches, "set"))
     x, y = rest.alias("x"), rest.alias("y")
     c = lambda name: F.col(name)
     # Members of y outside the leader may all be in x, no more.
     bound = F.least(c("x.shared") + c("y.n") - c("y.sure"), c("y.shared") + c("x.n") - c("x.sure"))
     open_ = (x.join(y, (c("x.member") == c("y.member")) & (c("x.set") < c("y.set")) & (c("x.component") != c("y.component"))
-                    & may_match(c("x.n"), c("x.place"), c("y.n"), c("y.place"), percent) & ((100 + percent) * bound >= percent * (c("x.n") + c("y.n"))))
+                    & may_match(c("x.n"), c("x.place"), c("y.n"), c("y.place"), percent) & ((100 + percent) * bound >= percent * (c("x.n") + c("y.n")))
+                    & set_index.close(c("x.sketch"), c("y.sketch"), c("x.n") + c("y.n"), kind))
              .select(c("x.set").alias("a"), c("y.set").alias("b"), c("x.n").alias("n1"), c("y.n").alias("n2")).distinct())
-    more = _links(saved(set_index.overlaps(open_, sets)), percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    open_ = saved(open_)
+    more = _links(saved(set_index.overlaps(open_, set_index.fetch_sets(rows, ["doc_id"], "text", kind, open_, homes))), percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     joined = groups.select(F.col("v").alias("src"), F.col("component").alias("dst")).union(more)
     groups = connected_components(joined.select(F.col("src").alias("v")).union(joined.select("dst")), joined)
 

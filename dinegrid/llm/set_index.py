@@ -18,10 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.llm.storage import saved
 from dinegrid.llm.wordhash import Words, chunks, mix, ranges, span_hash
 
-#: Cells of the tables that words and shingles are counted in: 4 MB each, whatever the input.
-CELL_BITS = 20
+#: Cells of the tables that words and shingles are counted in: 1 MB each, whatever the input.
+CELL_BITS = 18
 BITMAP_BITS = 26
 
 
@@ -32,6 +33,7 @@ class Kind(NamedTuple):
     lines: bool
     lower: bool
     percent: int  # least similarity
+    sketch: int  # 64-bit words of each set's sketch
 
 
 class Sets(NamedTuple):
@@ -125,8 +127,23 @@ def identities(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.add.reduceat(mix(sets.members ^ np.uint64(salt)), sets.first[:-1]).view(np.int64) for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 
 
+def _sketches(sets: Sets, size: int) -> pa.Array:
+    """For each set, bits that say whether an odd number of its members fall there.
+
+    Members that two sets share cancel out, so their sketches differ in no more bits than
+    the sets differ in members.
+    """
+    out = np.zeros((len(sets.row), size), np.int64)
+    if len(sets.row):
+        spot = sets.members & np.uint64(64 * size - 1)
+        bit = np.uint64(1) << (spot & np.uint64(63))
+        for k in range(size):
+            out[:, k] = np.bitwise_xor.reduceat(np.where(spot >> np.uint64(6) == k, bit, np.uint64(0)), sets.first[:-1]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(out) + 1) * size, pa.int32()), pa.array(out.ravel()))
+
+
 def index_sets(docs: DataFrame, key: list[str], text: str, kind: Kind) -> DataFrame:
-    """Key columns, line, n (members), id1, id2 (equal for equal sets) and ``prefix``."""
+    """Key columns, line, n (members), id1, id2 (equal for equal sets), ``prefix`` and ``sketch``."""
     cells = count_cells(docs, text, kind)
     fields = [docs.schema[k] for k in key]
 
@@ -139,11 +156,11 @@ def index_sets(docs: DataFrame, key: list[str], text: str, kind: Kind) -> DataFr
                 keys = [batch.column(k).take(pa.array(sets.row + at)) for k in range(len(key))]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()),
                                                  pa.array(sets.members[ranges(sets.first[:-1], prefix)].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(sets.line, pa.int32()), pa.array(n, pa.int32()), *map(pa.array, identities(sets)), lists],
-                                                 names=[*key, "line", "n", "id1", "id2", "prefix"])
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(sets.line, pa.int32()), pa.array(n, pa.int32()), *map(pa.array, identities(sets)), lists, _sketches(sets, kind.sketch)],
+                                                 names=[*key, "line", "n", "id1", "id2", "prefix", "sketch"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-    return docs.select(*key, text).mapInArrow(build, f"{schema}, line int, n int, id1 long, id2 long, prefix array<long>")
+    return docs.select(*key, text).mapInArrow(build, f"{schema}, line int, n int, id1 long, id2 long, prefix array<long>, sketch array<long>")
 
 
 def lists(distinct: DataFrame, lead: Column) -> DataFrame:
@@ -163,32 +180,54 @@ def may_match(n1: Column, place1: Column, n2: Column, place2: Column, percent: i
     return (100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)) & ((100 + percent) * most >= percent * (n1 + n2))
 
 
-def fetch_sets(docs: DataFrame, text: str, kind: Kind, wanted: DataFrame) -> DataFrame:
-    """(set, members) for the sets in ``wanted``, made again from the texts.
+def close(a: Column, b: Column, members: Column, kind: Kind) -> Column:
+    """Whether two sets with these sketches, and so many members in all, can be similar."""
+    apart = sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(kind.sketch)), F.lit(0))
+    return (100 + kind.percent) * apart <= (100 - kind.percent) * members
 
-    A bitmap of fixed size tells each task which sets to make rows of, so that texts
-    needn't move; the join removes the few that it lets pass by chance.
-    """
-    spot = F.pmod(F.col("set.id1"), F.lit(1 << BITMAP_BITS))
+
+def open_pairs(pairs: DataFrame, sketches: DataFrame, kind: Kind) -> DataFrame:
+    """The ``pairs`` (a, b, n1, n2, ...) whose sketches are close enough for similar sets."""
+    side = lambda k: sketches.select(F.col("set").alias(k), F.col("sketch").alias(f"_{k}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(close(F.col("_a"), F.col("_b"), F.col("n1") + F.col("n2"), kind)).drop("_a", "_b")
+
+
+def _spots(wanted: DataFrame, spot: Column) -> np.ndarray:
+    """A bitmap of fixed size with the bits at ``spot`` set."""
     table = wanted.groupBy((spot / 64).cast("int").alias("w")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))).alias("b")).toArrow()
     bits = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
     bits[table["w"].to_numpy()] = table["b"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    return bits
+
+
+def fetch_sets(docs: DataFrame, key: list[str], text: str, kind: Kind, pairs: DataFrame, homes: DataFrame) -> DataFrame:
+    """(set, members) for the sets in ``pairs`` (a, b), made again from the texts.
+
+    ``homes`` has the key columns of one row of ``docs`` that holds each set.  Two bitmaps of
+    fixed size tell each task which texts to read and which of their sets to make rows of,
+    so that other texts cost nothing; the join removes the few that pass by chance.
+    """
+    spot = F.pmod(F.xxhash64(*key), F.lit(1 << BITMAP_BITS))
+    named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    wanted = saved(named.join(homes, "set").select("set", spot.alias("home")))
+    shared = docs.sparkSession.sparkContext.broadcast((_spots(wanted, F.col("home")), _spots(wanted, F.pmod(F.col("set.id1"), F.lit(1 << BITMAP_BITS)))))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        homes, ids = shared.value
+        marked = lambda bits, at: np.flatnonzero((bits[at >> 6] >> (at & 63)) & 1)
         for batch in batches:
-            for _, _, words in chunks(batch.column(0), kind.lower):
+            texts = batch.column(1).take(pa.array(marked(homes, batch.column(0).to_numpy())))
+            for _, _, words in chunks(texts, kind.lower):
                 sets = make_sets(words, kind)
                 id1, id2 = identities(sets)
-                at = id1 & ((1 << BITMAP_BITS) - 1)
-                hit = np.flatnonzero((bits[at >> 6] >> (at & 63)) & 1)
+                hit = marked(ids, id1 & ((1 << BITMAP_BITS) - 1))
                 _, one = np.unique(np.stack([id1[hit], id2[hit]], 1), axis=0, return_index=True) if len(hit) else (None, hit)
                 hit = hit[one]
                 yield pa.RecordBatch.from_pydict({"id1": pa.array(id1[hit]), "id2": pa.array(id2[hit]), "members": pa.array(
                     [sets.members[sets.first[k]:sets.first[k + 1]].tobytes() for k in hit.tolist()], pa.binary())})
 
-    made = docs.select(text).mapInArrow(make, "id1 long, id2 long, members binary").select(F.struct("id1", "id2").alias("set"), "members")
+    made = docs.select(spot, text).mapInArrow(make, "id1 long, id2 long, members binary").select(F.struct("id1", "id2").alias("set"), "members")
     return made.join(wanted, "set", "left_semi").groupBy("set").agg(F.first("members").alias("members"))
 
 
@@ -202,5 +241,3 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda k: sets.select(F.col("set").alias(k), F.col("members").alias(f"_{k}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return both.withColumn("common", F.arrow_udf(common, "int")("_a", "_b")).drop("_a", "_b")
-
-
