@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from dinegrid.llm.columns import field, unwrapped, wrapped
 from dinegrid.llm.storage import saved
 
-BLANKS = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+BLANKS = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]"
+OTHER_THAN_SYMBOLS = "[^#*$%&|<>]+"
+OTHER_THAN_CAPITALS = "[^A-Z]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A group judges its own documents from this many on.
@@ -30,28 +32,36 @@ NONE = -1.0
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    return F.array_remove(F.split(text, BLANKS), "")
+
+
+def _length_without(text: Column, pattern: str) -> Column:
+    return F.length(F.regexp_replace(text, pattern, "")).cast("long")
 
 
 def _repeated_words(words: Column, n: Column) -> Column:
     """Words inside three-word windows that the text holds at least twice.
 
-    Windows are compared whole.  Sorting them with their positions brings equal ones
-    together, so the work stays n log n for texts of any length.
+    Windows are told apart by 64-bit hashes, only ever within one text.  Sorting them with
+    their positions brings equal ones together, so the work stays n log n for texts of any
+    length.
     """
     windows = F.transform(F.slice(words, F.lit(1), F.greatest(n - 2, F.lit(0))),
-                          lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1), F.lit(" "), F.get(words, i + 2)))
+                          lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
 
     def covered(w: Column) -> Column:
         m = F.size(w)
-        ranked = F.sort_array(F.zip_with(w, F.sequence(F.lit(1), m), lambda x, i: F.struct(x.alias("words"), i.alias("at"))))
+        ranked = F.array_sort(F.transform(w, lambda x, i: F.struct(x.alias("window"), (i + 1).alias("at"))))
+        return F.transform(F.array(ranked), lambda r: spread(r, m))[0]
+
+    def spread(ranked: Column, m: Column) -> Column:
         later = F.zip_with(F.slice(ranked, F.lit(2), m - 1), F.slice(ranked, F.lit(1), m - 1),
-                           lambda b, a: F.when(a["words"] == b["words"], F.array(a["at"], b["at"])))
+                           lambda b, a: F.when(a["window"] == b["window"], F.array(a["at"], b["at"])))
         at = F.array_sort(F.array_distinct(F.flatten(F.filter(later, lambda x: x.isNotNull()))))
-        gaps = F.zip_with(F.slice(at, F.lit(2), F.size(at)), at, lambda b, a: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3)))
-        return F.aggregate(gaps, F.lit(0), lambda x, y: x + y)
+        return F.transform(F.array(at), lambda p: F.aggregate(
+            F.zip_with(F.slice(p, F.lit(2), F.size(p)), p, lambda b, a: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3))), F.lit(0), lambda x, y: x + y))[0]
 
-    # Evaluated once per text: the lambda binds the windows.
+    # Each lambda over a one-element array binds a value, so that it is computed once per text.
     found = F.transform(F.array(windows), lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
     return F.when(n >= 4, F.element_at(found, 1)).otherwise(0).cast("long")
 
@@ -63,15 +73,15 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     which replace input columns of their names.
     """
     whole = F.coalesce(field(text), F.lit(""))
-    lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
+    lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(WORD))
     n = F.size("words")
     return unwrapped(wrapped(docs).withColumns({"words": _words(whole), "lines": lines}), docs.columns, {
         "n_words": n.cast("long"),
-        "word_chars": F.length(F.translate(whole, BLANKS, "")).cast("long"),
-        "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_symbols": _length_without(whole, OTHER_THAN_SYMBOLS),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("words"), n),
-        "n_capitals": (F.length(whole) - F.length(F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))).cast("long"),
+        "n_capitals": _length_without(whole, OTHER_THAN_CAPITALS),
     })
 
 
