@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from dinegrid.llm import set_index
 from dinegrid.llm.columns import field, unwrapped, wrapped
 from dinegrid.llm.set_index import Kind, may_match
-from dinegrid.llm.storage import saved
+from dinegrid.llm.storage import saved, written
 
 
-def _later(compared: DataFrame, percent: int) -> DataFrame:
-    """The sets that have an earlier match, from pairs (a, b) with their first places."""
+def _later(compared: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The sets that have an earlier match, from compared pairs (a, b)."""
     match = compared.where(100 * F.col("common") >= percent * (F.col("n1") + F.col("n2") - F.col("common")))
-    return match.select(F.when(F.col("first1") < F.col("first2"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
+    place = lambda k: firsts.select(F.col("set").alias(k), F.col("first").alias(f"_{k}"))
+    placed = match.select("a", "b").join(place("a"), "a").join(place("b"), "b")
+    return placed.select(F.when(F.col("_a") < F.col("_b"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -38,22 +40,20 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     keyed = wrapped(docs).withColumns({"doc": F.struct(field(doc_id).isNull().alias("last"), field(doc_id).alias("id")), "hash": F.xxhash64(field(text))})
     rows = keyed.select("doc.id", "hash", field(text).alias("text"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "hash", "line")
-    index = saved(set_index.index_sets(rows, ["id", "hash"], "text", kind).select(place.alias("at"), "n", F.struct("id1", "id2").alias("set"), "prefix", "sketch"))
-    distinct = index.groupBy("set").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"))
-    firsts = saved(distinct.select("set", "first", "copies", "sketch"))
+    index = written(set_index.index_sets(rows, ["id", "hash"], "text", kind).select(place.alias("at"), "n", F.struct("id1", "id2").alias("set"), "prefix", "sketch"))
+    distinct = written(index.groupBy("set").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
+    firsts = distinct.select("set", "first", "copies", "sketch")
     homes = firsts.select("set", "first.id", "first.hash")
 
     # The line with the most copies leads its lists: edited versions mostly match it.
-    listed = saved(set_index.lists(distinct, F.struct(-F.col("copies"), "first")))
+    listed = saved(set_index.lists(distinct, -F.col("copies")))
     near = may_match(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent)
     pairs = (listed.where((F.col("set") != F.col("lead.set")) & near)
-             .select(F.col("lead.set").alias("a"), F.col("set").alias("b"), F.col("lead.n").alias("n1"), F.col("n").alias("n2"),
-                     F.col("lead._lead.first").alias("first1")).distinct())
-    pairs = pairs.join(firsts.select(F.col("set").alias("b"), F.col("first").alias("first2")), "b")
+             .select(F.col("lead.set").alias("a"), F.col("set").alias("b"), F.col("lead.n").alias("n1"), F.col("n").alias("n2")).distinct())
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = saved(set_index.open_pairs(pairs, firsts, kind))
-        return _later(set_index.overlaps(pairs, set_index.fetch_sets(rows, ["id", "hash"], "text", kind, pairs, homes)), percent)
+        return _later(set_index.overlaps(pairs, set_index.fetch_sets(rows, ["id", "hash"], "text", kind, pairs, homes)), firsts, percent)
 
     late = saved(similar(pairs))
 
@@ -62,7 +62,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     x, y = rest.join(late, "set", "left_anti").alias("x"), rest.alias("y")
     c = F.col
     pairs = (x.join(y, (c("x.member") == c("y.member")) & (c("y.first") < c("x.first")) & may_match(c("x.n"), c("x.place"), c("y.n"), c("y.place"), percent))
-             .select(c("y.set").alias("a"), c("x.set").alias("b"), c("y.n").alias("n1"), c("x.n").alias("n2"), c("y.first").alias("first1"), c("x.first").alias("first2")).distinct())
+             .select(c("y.set").alias("a"), c("x.set").alias("b"), c("y.n").alias("n1"), c("x.n").alias("n2")).distinct())
     late = late.union(similar(pairs)).select("set", F.lit(True).alias("late"))
 
     doubtful = firsts.join(late, "set", "left").where("late or copies > 1")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dinegrid.llm import set_index
 from dinegrid.llm.set_index import Kind, may_match
-from dinegrid.llm.storage import saved
+from dinegrid.llm.storage import saved, written
 from dinegrid.operators.graph import connected_components
 
 
@@ -33,11 +33,11 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     kind = Kind(width, False, True, percent, 4)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    index = saved(set_index.index_sets(rows, ["doc_id"], "text", kind).withColumn("set", F.struct("id1", "id2")).drop("line", "id1", "id2"))
-    distinct = index.groupBy("set").agg(F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"))
+    index = written(set_index.index_sets(rows, ["doc_id"], "text", kind).withColumn("set", F.struct("id1", "id2")).drop("line", "id1", "id2"))
+    distinct = written(index.groupBy("set").agg(F.min("doc_id").alias("low"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
     homes, sketches = distinct.select("set", F.col("low").alias("doc_id")), distinct.select("set", "sketch")
-    # Sets of middling size lead, as their length fits the most others.
-    listed = saved(set_index.lists(distinct, F.struct("n", "low")))
+    # The smallest set of each list leads it.
+    listed = saved(set_index.lists(distinct, F.col("n")))
 
     first = (listed.where((F.col("set") != F.col("lead.set")) & may_match(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent))
              .select(F.col("lead.set").alias("a"), F.col("set").alias("b"), F.col("lead.n").alias("n1"), F.col("n").alias("n2")).distinct())

@@ -4,10 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dinegrid.session import checkpoint_root
+from dinegrid.session import checkpoint_root, fresh_dir
+
+#: Spark setting that deletes a query's shuffle files when the query ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _cleaning_up(df: DataFrame, action):
+    """``action`` on ``df``, whose shuffle files go as soon as the result is stored."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
+    try:
+        return action(df.select("*"))  # a new plan, as plans take the setting when they are made
+    finally:
+        conf.set(CLEAN_UP, before)
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so that later steps read it back."""
+    """``df`` written to the shared checkpoint folder, so that later steps read it back.
+
+    Its partitioning is kept, and joins on the same key need no new shuffle.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return _cleaning_up(df, lambda d: d.checkpoint(eager=True))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder: compressed, and read by column."""
+    path = fresh_dir(df.sparkSession, "corpus_step")
+    _cleaning_up(df, lambda d: d.write.mode("overwrite").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
