@@ -164,14 +164,15 @@ def index_sets(docs: DataFrame, key: list[str], text: str, kind: Kind) -> DataFr
 
 
 def lists(distinct: DataFrame, lead: Column) -> DataFrame:
-    """(member, place, set, n, many, lead): index lists of two sets or more.
+    """(member, set, n, _lead, place, many, lead): index lists of two sets or more.
 
     ``distinct`` has columns set (a struct), n and prefix, one row per different set.
     ``lead`` chooses each list's leading set: the one whose value is least.
     """
     postings = distinct.select("set", "n", lead.alias("_lead"), F.posexplode("prefix").alias("place", "member")).repartition("member")
     heads = postings.groupBy("member").agg(F.count(F.lit(1)).alias("many"), F.min(F.struct("_lead", "set", "n", "place")).alias("lead"))
-    return postings.join(heads.where("many > 1"), "member").drop("_lead")
+    # All columns stay, so that both sides of the join read one shuffle.
+    return postings.join(heads.where("many > 1"), "member")
 
 
 def may_match(n1: Column, place1: Column, n2: Column, place2: Column, percent: int) -> Column:
