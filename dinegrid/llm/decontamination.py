@@ -4,7 +4,7 @@ The items form a small BM25 inverted index, and every passage of every document
 query against it.  Block-max WAND skips items that can't reach their threshold; the
 threshold of an item is the least score that a passage with enough of it can have, so
 retrieval loses nothing.  What it returns is verified by the five-word shingles that the
-passage shares with the question and with the answer.
+passage shares with the whole item, so an edit counts alike wherever it falls.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ class Index(NamedTuple):
     terms: np.ndarray  # hashes, ascending
     postings: list[Postings]  # of each term
     most: np.ndarray  # largest weight of each term in each range of items
-    parts: list[tuple[tuple[int, np.ndarray], ...]]  # width and shingles of question and answer
+    parts: list[tuple[tuple[int, np.ndarray], ...]]  # width and shingles of the whole item, its question and its answer
     reach: int  # words of the longest item
 
 
@@ -122,22 +122,23 @@ def build_index(items: list[tuple[int, str, str]]) -> Index:
         score = {t: math.log(1 + (len(words) - df[t] + 0.5) / (df[t] + 0.5)) * c * (K1 + 1) / (c + K1 * (1 - B + B * len(w) / mean))
                  for t, c in Counter(w).items()}
         # A missing shingle leaves at most one word uncovered, so this many may be missing.
-        missing = sum(math.floor((1 - OVERLAP) * max(1, len(part.split()) - WIDTH + 1) + 1e-9) for part in items[n][1:] if part.split())
+        # Question and answer on their own never allow more than the whole item.
+        missing = math.floor((1 - OVERLAP) * max(1, len(w) - WIDTH + 1) + 1e-9)
         least = sum(sorted(score.values())[:max(1, len(score) - missing)])
         for t, s in score.items():
             lists[t][0].append(n)
             lists[t][1].append(s / least)
     terms = np.array(sorted(lists), np.uint64)
     postings = [Postings(*lists[t]) for t in terms.tolist()]
-    parts = [tuple((width := max(1, min(WIDTH, len(v := _words(part)))), np.unique(_shingles(v, width))) for part in x[1:]) for x in items]
+    parts = [tuple((width := max(1, min(WIDTH, len(v := _words(part)))), np.unique(_shingles(v, width))) for part in (f"{x[1]} {x[2]}", *x[1:])) for x in items]
     most = np.zeros((len(terms), RANGES), np.float32)
     for row, p in zip(most, postings):
         np.maximum.at(row, np.array(p.items) * RANGES // len(items), np.array(p.weights, np.float32))
     return Index([x[0] for x in items], terms, postings, most, parts, max(map(len, words), default=1))
 
 
-def _hits(words: Words, index: Index) -> Iterator[tuple[int, int, float, float]]:
-    """(text, item, question overlap, answer overlap) of every passage that holds an item."""
+def _hits(words: Words, index: Index) -> Iterator[tuple[int, int, float, float, float]]:
+    """(text, item, overlaps of the whole, the question and the answer) of every passage that holds an item."""
     hashes = words.hashes()
     term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
     known = np.flatnonzero(index.terms[term] == hashes)
@@ -173,7 +174,8 @@ def _hits(words: Words, index: Index) -> Iterator[tuple[int, int, float, float]]
                     at = np.arange(first, max(first, last - width + 1))
                     seen[width] = span_hash(hashes[first:last], at - first, at - first + width)
                 overlap.append(float(np.isin(wanted, seen[width]).mean()) if len(wanted) else 1.0)
-            if min(overlap) >= OVERLAP:
+            # Between a question and its answer, a passage may have words of its own.
+            if overlap[0] >= OVERLAP or min(overlap[1:]) >= OVERLAP:
                 yield k, n, *overlap
 
 
@@ -188,9 +190,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                question: str = "question", answer: str = "answer") -> DataFrame:
     """(doc_id, item_id, question_overlap, answer_overlap) of every item that a document holds.
 
-    Both overlaps are at least 0.8: the share of the part's five-word shingles (of all its
-    words, if it has fewer) within one passage.  Letter case doesn't count.  Null or empty
-    texts and items match nothing; repeated rows each give their matches.
+    A document holds an item if one passage has at least 0.8 of the five-word shingles of
+    question and answer read as one text, or of each of the two.  The overlaps are the
+    shares of either part in the passage that has most of the item; a part of fewer words
+    is one shingle, so one may be 0.  Letter case doesn't count.  Null or empty texts and
+    items match nothing; repeated rows each give their matches.
     """
     parts = items.select(F.col(item_id).cast("long").alias("i"), F.col(question).alias("q"), F.col(answer).alias("a")).where("i is not null")
     size = parts.agg(F.sum(F.octet_length(F.concat_ws(" ", "q", "a")))).first()[0] or 0
@@ -207,11 +211,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                 names = batch.column(0).to_pylist()
                 for first, _, words in chunks(batch.column(1), lower=True):
                     best = {}
-                    for k, item, q, a in _hits(words, index) if len(index.terms) and len(words) else ():
-                        best[k, item] = max(best.get((k, item), (0, 0)), (q, a))
+                    for k, item, *overlaps in _hits(words, index) if len(index.terms) and len(words) else ():
+                        best[k, item] = max(best.get((k, item), [0, 0, 0]), overlaps)
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array([names[first + k] for k, _ in best], pa.int64()), "item_id": pa.array([index.names[i] for _, i in best], pa.int64()),
-                        "question_overlap": pa.array([q for q, _ in best.values()], pa.float64()), "answer_overlap": pa.array([a for _, a in best.values()], pa.float64())})
+                        "question_overlap": pa.array([q for _, q, _ in best.values()], pa.float64()), "answer_overlap": pa.array([a for _, _, a in best.values()], pa.float64())})
 
         found = rows.mapInArrow(search, SCHEMA)
         out = found if out is None else out.unionByName(found)

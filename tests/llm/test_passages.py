@@ -41,6 +41,23 @@ def test_planted_items_are_found(spark, sf001, plain):
     assert all(len(item[i] & text[d]) >= 0.6 * len(item[i]) for d, i in got)
 
 
+def test_items_with_one_changed_word(spark, sf001):
+    """Made-up copies of the items, each with another word changed: found if 0.8 of the whole is left."""
+    items = spark.read.parquet(f"{sf001}/benchmark.parquet")
+    shingles = lambda t: {tuple(t[i:i + 5]) for i in range(max(1, len(t) - 4))}
+    rows, wanted = [], set()
+    for item in items.collect():
+        w = re.findall(r"[^\x20\x09-\x0D]+", item.text)
+        for k in range(len(w)):
+            edited = w[:k] + ["changed"] + w[k + 1:]
+            if len(shingles(w) & shingles(edited)) >= 0.8 * len(shingles(w)):
+                wanted.add((len(rows), item.item_id))
+            rows.append((len(rows), " ".join(edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(x.doc_id, x.item_id) for x in find_leaks(docs, parts(items)).collect()}
+    assert wanted and wanted <= got
+
+
 def test_leaks_of_odd_rows(corpus, spark):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "one two"), (None, "one"), (4, "é ü 中文 \U0001f600 x")], "item_id long, text string")
     got = {(x.doc_id, x.item_id) for x in find_leaks(corpus, parts(items)).collect()}
