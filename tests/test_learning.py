@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,27 @@ def test_recommendations_exclude_booked(spark, sf001):
     assert all(len(per.get(u, [])) == 10 for u, n in counts.items() if n <= listed - 10)
 
 
+@pytest.mark.parametrize("held", [1 << 18, 300])  # in one pass, and in several
+def test_recommendations_are_the_best_of_all_restaurants(spark, sf01, monkeypatch, held):
+    from pyspark.ml.recommendation import ALS
+    t, models, fit = Tables(spark, sf01), [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, df: models.append(fit(self, df)) or models[-1])
+    monkeypatch.setattr(m, "HELD_RESTAURANTS", held, raising=False)
+    got = {}
+    for r in m.restaurant_recommendations(t.reservations, t.review, t.restaurant).collect():
+        got.setdefault(r.userId, {})[r.rank] = r.score
+    users, items = ({r.id: np.array(r.features) for r in f.collect()} for f in (models[0].userFactors, models[0].itemFactors))
+    listed, booked = [r.id for r in t.restaurant.select("id").collect()], {}
+    for r in t.reservations.select("userId", "restaurantId").collect():
+        booked.setdefault(r.userId, set()).add(r.restaurantId)
+    table = np.array([items.get(i, np.zeros(16)) for i in listed])
+    assert set(got) == set(booked)
+    for u, own in booked.items():
+        scores = table @ users.get(u, np.zeros(16))
+        best = sorted((s for i, s in zip(listed, scores.tolist()) if i not in own), reverse=True)[:10]
+        assert [got[u][n + 1] for n in range(10)] == pytest.approx(best, abs=1e-5)
+
+
 def test_reach_and_quantiles_within_bounds(spark, sf01):
     t = Tables(spark, sf01)
     con = duck(sf01)
