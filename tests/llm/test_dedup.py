@@ -68,6 +68,16 @@ def test_near_copies(docs, width, percent):
     assert len(got) == len(ids)
 
 
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 60)])
+def test_links_of_each_row(corpus, width, percent):
+    rows = [(r.doc_id, shingles(words(lower(r.text)), width)) for r in corpus.collect()]
+    expected = Counter((i, sum(similar(s, t, percent) for _, t in rows) - bool(s)) for i, s in rows)
+    assert max(n for _, n in expected) > 2
+    assert Counter((r.doc_id, r.links) for r in link_documents(corpus, width=width, percent=percent).collect()) == expected
+    components = lambda **more: sorted(map(str, link_documents(corpus, width=width, percent=percent, **more).select("doc_id", "component_id").collect()))
+    assert components() == components(count_links=False)
+
+
 def test_lines(docs):
     rows = docs.select("doc_id", "text").distinct().collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id))
