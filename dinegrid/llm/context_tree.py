@@ -26,7 +26,7 @@ from dinegrid.llm.storage import saved
 from dinegrid.llm.wordhash import Words, chunks, flat, ranges
 
 DEPTH = 5
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 #: Words whose figures every task holds (about 32 bytes each); the others are joined.
 COMMON_WORDS = 1 << 19
 #: Byte groups whose probabilities every task may hold; a larger table is joined.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinegrid.llm import context_tree, decontamination, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, url_filters
+from dinegrid.llm import context_tree, decontamination, exact_dedup, hard_negatives, line_dedup, ngram_join, packing, phrases, quality_classifier, quality_rules, sharding, substring_dedup, url_filters
 from dinegrid.llm.storage import saved
 
 SHARDS = 24
@@ -100,3 +100,21 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     out = context_tree.score_texts(docs, learn=~held_out)
     return out.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of another label that score just below each anchor's nearest rows of its own."""
+    rows = table(spark, root, "embeddings")
+    # Every seventh row carries the next label: pairs that look alike but are labelled apart.
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(rows.select("vec_id", label.alias("label"), "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of equal texts, and which row of it stays."""
+    return exact_dedup.find_copies(table(spark, root, "documents"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest fixed phrases of every language."""
+    return phrases.mine_phrases(table(spark, root, "documents"))

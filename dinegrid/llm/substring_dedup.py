@@ -29,7 +29,7 @@ WIDTH = 35
 GROUP = 4
 #: Buckets for each shuffle partition; one bucket is in memory at a time.
 BUCKETS_PER_PARTITION = 16
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 PARCELS = "bucket int, parcel binary"
 #: key1 and key2 identify a text, and words [first, first + count) of it are covered.
 COVERED = "key1 long, key2 long, span long"

@@ -12,6 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -19,7 +21,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Two odd multipliers, one for each independent hash.
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+POWER_BITS = 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,12 +34,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """base^i and base^-i modulo 2^64 for i < 2^bits."""
+@lru_cache
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """base^i modulo 2^64 for i < 2^16, and for multiples of 2^16; two small tables give any power."""
     out = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        p = np.full(1 << bits, b, np.uint64)
+    for b in (base, pow(base, 1 << POWER_BITS, 1 << 64)):
+        p = np.full(1 << POWER_BITS, b, np.uint64)
         p[0] = 1
         out.append(np.cumprod(p, dtype=np.uint64))
     return out[0], out[1]
@@ -44,10 +47,14 @@ def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hash(values: np.ndarray, first: np.ndarray, last: np.ndarray, lane: int = 0) -> np.ndarray:
     """A hash of values[first:last] for every pair of positions."""
-    power, inverse = _powers(BASES[lane], max(16, int(len(values)).bit_length()))
+    low, high = _powers(BASES[lane])
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[:len(values)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[last] - sums[first]) * inverse[first])
+    for at in range(0, len(values), len(low)):
+        part = values[at:at + len(low)]
+        np.multiply(part, low[:len(part)] * high[at >> POWER_BITS], out=sums[at + 1:at + 1 + len(part)])
+    np.cumsum(sums, out=sums)
+    low, high = _powers(pow(BASES[lane], -1, 1 << 64))
+    return mix((sums[last] - sums[first]) * low[first & (len(low) - 1)] * high[first >> POWER_BITS])
 
 
 class Words:
@@ -121,3 +128,31 @@ def shingles(words: Words, firsts: np.ndarray, counts: np.ndarray, width: int) -
     at = ranges(firsts, n)
     segment = np.repeat(np.arange(len(firsts)), n)
     return segment, span_hash(words.hashes(), at, at + np.minimum(counts, width)[segment])
+
+
+def merged(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted run of values with their summed counts."""
+    values, counts = np.concatenate([v for v, _ in runs]), np.concatenate([c for _, c in runs])
+    order = np.argsort(values, kind="stable")  # sorted runs are merged, not sorted anew
+    values = values[order]
+    first = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def fixed_bitmap(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A table of 2^bits bits in which the low bits of every hash in ``column`` are set.
+
+    Its size is fixed: with more hashes it lets more others through, but never loses one.
+    """
+    spot = F.col(column).bitwiseAND((1 << bits) - 1)
+    table = hashes.groupBy(F.shiftright(spot, 6).cast("int").alias("w")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), spot.bitwiseAND(63).cast("int"))).alias("b")).toArrow()
+    out = np.zeros(1 << (bits - 6), np.int64)
+    out[table["w"].to_numpy()] = table["b"].to_numpy()
+    return out
+
+
+def in_bitmap(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the hashes have their bit set."""
+    at = hashes.astype(np.int64) & (64 * len(table) - 1)
+    return (table[at >> 6] >> (at & 63) & 1).astype(bool)

@@ -21,7 +21,7 @@ def made_up_texts():
             texts.append(" ".join(words))
     line = prose(25).replace("\n", " ")
     texts += [f"{prose(12)}\n{line}\n{prose(8)}", f"{line} and\n{line}\nend", prose(20_000), "la " * 3000]
-    return texts + [None, None, "", "", " \n\t", "one", "one two", "one two", "é ü 中文 \U0001f600 x", "a\x00b c", "\n\n\n"]
+    return texts + [None, None, "", "", " \n\t", "one", "one two", "one two", "é\xa0ü 中文 \U0001f600 x", "a\x00b c", "\n\n\n"]
 
 
 @pytest.fixture(scope="session")

@@ -59,7 +59,7 @@ def test_items_with_one_changed_word(spark, sf001):
 
 
 def test_leaks_of_odd_rows(corpus, spark):
-    items = spark.createDataFrame([(1, None), (2, ""), (3, "one two"), (None, "one"), (4, "é ü 中文 \U0001f600 x")], "item_id long, text string")
+    items = spark.createDataFrame([(1, None), (2, ""), (3, "one two"), (None, "one"), (4, "é\xa0ü 中文 \U0001f600 x")], "item_id long, text string")
     got = {(x.doc_id, x.item_id) for x in find_leaks(corpus, parts(items)).collect()}
     texts = {x.doc_id: words(x.text) for x in corpus.collect()}
     assert {d for d, i in got if i == 4} == {d for d, w in texts.items() if "中文" in w}
