@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinegrid.llm.storage import written
-from dinegrid.llm.wordhash import fixed_bitmap, merged
+from dinegrid.llm.wordhash import bitmap, in_bitmap, merged
 
 FINGERPRINT_BITS = 48
 #: Fingerprints are counted in 2^RANGE_BITS separate ranges, one filter for each.
@@ -144,7 +144,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", has
     repeated = written(repeated_fingerprints(marks.select("print")))
     # A table of fixed size says which texts to read again; the few that it lets through by
     # chance form groups of one.
-    bits = fixed_bitmap(repeated, "print", SPOT_BITS)
+    bits = bitmap(repeated, "print", SPOT_BITS)
     shared = spark.sparkContext.broadcast(bits)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +152,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", has
         for batch in batches:
             found = []
             for data in _lowered(batch.column(0)):
-                at = _fingerprint(data, hash_bits) & ((1 << SPOT_BITS) - 1)
-                if bits[at >> 6] >> (at & 63) & 1:
+                if in_bitmap(bits, _fingerprint(data, hash_bits)):
                     found.append(data)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["bytes"])
 

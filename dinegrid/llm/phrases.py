@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinegrid.llm.storage import written
-from dinegrid.llm.wordhash import CHUNK_BYTES, LOWER, SPACE, Words, fixed_bitmap, flat, in_bitmap, merged, ranges, span_hash
+from dinegrid.llm.wordhash import CHUNK_BYTES, LOWER, SPACE, Words, bitmap, flat, in_bitmap, merged, ranges, span_hash
 from dinegrid.operators.ranking import top_per_group
 
 LONGEST = 4
 SAMPLE = 1 / 16
-#: Bits of the table of proposed phrases that every task holds: 16 MB, whatever the input.
+#: Bits of the table of proposed phrases that every task holds: 16 MB at most.
 KNOWN_BITS = 27
 #: Phrases that a task gathers before it sends their counts.
 GATHERED = 1 << 21
@@ -142,7 +142,9 @@ def _counted(rows: DataFrame, longest: int, least: int, known: np.ndarray | None
             held = [merged(held)]
             yield sums()
 
-    return rows.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = written(rows.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    shared.destroy()  # the tables of every pass would add up on the executors' disks
+    return found
 
 
 def _named(rows: DataFrame, known: np.ndarray) -> DataFrame:
@@ -186,23 +188,25 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang:
     """
     language = F.coalesce(F.col(lang), F.lit("und"))
     rows = docs.select(F.col(text).alias("text"), F.xxhash64(language).alias("key"), language.alias("lang"))
-    bitmap = lambda found: fixed_bitmap(found, "id", KNOWN_BITS)
+    table = lambda found: bitmap(found, "id", KNOWN_BITS)
     shorter = F.col("id").bitwiseAND(3) < LONGEST - 1  # those that can be part of longer ones
     # Lowered for the sample, so that few frequent phrases are missed.
-    known, before = bitmap(_counted(rows.sample(sample, seed=1), LONGEST - 1, max(2, int(0.7 * least * sample)), None, [])), []
-    frequent = written(_counted(rows, LONGEST, least, known, before))
+    known, before = table(_counted(rows.sample(sample, seed=1), LONGEST - 1, max(2, int(0.7 * least * sample)), None, [])), []
+    frequent = _counted(rows, LONGEST, least, known, before)
     fresh = frequent
     while True:
         shared = docs.sparkSession.sparkContext.broadcast(known)
         missed = F.arrow_udf(lambda ids: pa.array(~in_bitmap(shared.value, ids.to_numpy())), "boolean")
-        if fresh.where(shorter).where(missed("id")).isEmpty():
+        closed = fresh.where(shorter).where(missed("id")).isEmpty()
+        shared.destroy()
+        if closed:
             break
         # Only what is known to be frequent opens further phrases.
         before = [*before, known]
-        known = bitmap(frequent)
-        fresh = written(_counted(rows, LONGEST, least, known, before))
+        known = table(frequent)
+        fresh = _counted(rows, LONGEST, least, known, before)
         frequent = frequent.union(fresh)
-    return _named(rows, bitmap(frequent)).where((F.col("f") >= least) | (F.col("phrase") == ""))
+    return _named(rows, table(frequent)).where((F.col("f") >= least) | (F.col("phrase") == ""))
 
 
 def _text(words: Column, first: Column | int, size: Column | int) -> Column:

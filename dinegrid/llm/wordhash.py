@@ -139,11 +139,13 @@ def merged(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return values[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def fixed_bitmap(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
-    """A table of 2^bits bits in which the low bits of every hash in ``column`` are set.
+def bitmap(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A table of up to 2^bits bits in which the low bits of every hash in ``column`` are set.
 
-    Its size is fixed: with more hashes it lets more others through, but never loses one.
+    It has 32 bits or more for each hash until it is full-grown.  With more hashes it lets
+    more others through, but never loses one.
     """
+    bits = min(bits, max(12, (32 * hashes.count()).bit_length()))
     spot = F.col(column).bitwiseAND((1 << bits) - 1)
     table = hashes.groupBy(F.shiftright(spot, 6).cast("int").alias("w")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), spot.bitwiseAND(63).cast("int"))).alias("b")).toArrow()
