@@ -152,7 +152,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", has
         for batch in batches:
             found = []
             for data in _lowered(batch.column(0)):
-                if in_bitmap(bits, _fingerprint(data, hash_bits)):
+                if in_bitmap(bits, np.int64(_fingerprint(data, hash_bits))):
                     found.append(data)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["bytes"])
 

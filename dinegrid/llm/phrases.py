@@ -28,7 +28,7 @@ SAMPLE = 1 / 16
 #: Bits of the table of proposed phrases that every task holds: 16 MB at most.
 KNOWN_BITS = 27
 #: Phrases that a task gathers before it sends their counts.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 #: Bytes as they count here: letters lower-cased, every end of a piece a line feed, every gap a space.
 AS_READ = LOWER.copy()
 AS_READ[[*b".,;:!?", 10, 11, 12, 13]] = 10
