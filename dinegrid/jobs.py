@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinegrid.plans import accounts, discovery, estimates, faces, learning, networks, orders, places, reports
+from dinegrid.plans import accounts, discovery, estimates, faces, learning, networks, orders, places, replay, reports
 from dinegrid.session import fresh_dir
+from dinegrid.sources.results import input_version, stored_once
 from dinegrid.sources.tables import Tables
 
 # Collection whose entries are dropped by the collection_drop job.
@@ -390,6 +391,18 @@ def erase_faces(spark, root):
     return done
 
 
+def replay_calls(spark, root):
+    """Outcome of every face call; the tables as the last call leaves them are stored beside it."""
+    t = Tables(spark, root)
+    names = ["order_requests", "face_requests", "face", "gallery", "users", "reservations", "order_detail"]
+
+    def write(folder: str) -> None:
+        for name, table in replay.replay_calls(*[getattr(t, n) for n in names])._asdict().items():
+            table.write.parquet(f"{folder}/{name}")
+
+    return spark.read.parquet(stored_once(spark, "replay_calls", input_version(spark, root, names), write) + "/calls")
+
+
 # ---------------------------------------------------------------- estimates and models
 
 def search_reach_approx(spark, root):

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -44,19 +44,23 @@ def _matrix(series: pd.Series) -> np.ndarray:
 
 
 def best_matches(probes: DataFrame, gallery: DataFrame, *, probe_id: str, entry_id: str,
-                 threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 threshold: float, block_rows: int = BLOCK_ROWS, at: Column | None = None,
+                 since: Column | None = None, until: Column | None = None) -> DataFrame:
     """For each probe, the entry with the highest similarity >= threshold (ties to the
     smaller entry id): (probe_id, entry_id, similarity), probes without one omitted.
 
     similarity = 100 x cosine, computed in double precision; zero vectors never match.
-    ``probe_id`` must be a BIGINT column and ``entry_id`` a string column.
+    ``probe_id`` must be a BIGINT column and ``entry_id`` a string column.  With ``at``, a
+    number for each probe, only entries with since < at < until can match it.
     """
+    never = F.lit(np.iinfo(np.int64).max)
+    at, since, until = (F.lit(0) if at is None else at), (F.lit(-1) if since is None else F.coalesce(since, F.lit(-1))), (never if until is None else F.coalesce(until, never))
     np_ = _blocks(probes.count(), block_rows)
     ng = _blocks(gallery.count(), block_rows)
-    p = (probes.select(F.col(probe_id).alias("pid"), F.col("embedding").alias("emb"))
+    p = (probes.select(F.col(probe_id).alias("pid"), F.col("embedding").alias("emb"), at.cast("long").alias("at"))
          .withColumn("pb", F.pmod(F.xxhash64("pid"), F.lit(np_)))
          .withColumn("gb", F.explode(F.sequence(F.lit(0), F.lit(ng - 1)))))
-    g = (gallery.select(F.col(entry_id).alias("eid"), F.col("embedding").alias("emb"))
+    g = (gallery.select(F.col(entry_id).alias("eid"), F.col("embedding").alias("emb"), since.cast("long").alias("since"), until.cast("long").alias("until"))
          .withColumn("gb", F.pmod(F.xxhash64("eid"), F.lit(ng)))
          .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(np_ - 1)))))
     schema = StructType([StructField("pid", LongType()), StructField("eid", StringType()),
@@ -67,6 +71,8 @@ def best_matches(probes: DataFrame, gallery: DataFrame, *, probe_id: str, entry_
             return _empty(pid="int64", eid="object", similarity="float64")
         a, b = _unit(_matrix(left["emb"])), _unit(_matrix(right["emb"]))
         sims = 100.0 * (a @ b.T)
+        when = left["at"].to_numpy()[:, None]
+        sims[(when <= right["since"].to_numpy()) | (when >= right["until"].to_numpy())] = -np.inf
         eids = right["eid"].to_numpy()
         order = np.argsort(eids, kind="stable")
         sims, eids = sims[:, order], eids[order]
