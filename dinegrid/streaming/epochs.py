@@ -1,9 +1,8 @@
 """Exactly-once output for micro-batch jobs.
 
 Each micro-batch writes its output to ``<folder>/epoch=<id>`` with ``overwrite``:
-a batch replayed after a failure rewrites its own folder and nothing else.  Earlier
-epochs double as the record of what has been processed, so repeated calls are
-recognised across batches and across restarts.
+a batch replayed after a failure rewrites its own folder and nothing else.  Repeated calls
+are recognised across batches and restarts by state that Spark keeps with the progress.
 """
 
 from __future__ import annotations
@@ -17,6 +16,10 @@ from pyspark.sql import functions as F
 from dinegrid.sources.tables import schema_of
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
 
@@ -54,6 +57,17 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     q.awaitTermination()
 
 
+def each_once(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key, in this batch or any earlier one.
+
+    The keys seen are kept as streaming state, split by key and stored with the stream's
+    progress, so a batch never reads what earlier ones wrote.  They don't expire: a repeat
+    may come however late.  RocksDB holds them on disk and saves changes only.
+    """
+    stream.sparkSession.conf.set(STATE_STORE, ROCKS_DB)
+    return stream.dropDuplicates(keys)
+
+
 def fixed_value(spark: SparkSession, path: str, compute: Callable[[], int]) -> int:
     """A number fixed when a stream first starts and reused on every restart."""
     try:
