@@ -2,8 +2,8 @@
 holding the service's tables as ``<name>.parquet``.
 
 Jobs that store results write below ``spark.checkpoint.dir`` (a shared folder that
-every executor can reach), each run into a new folder, and return what they wrote,
-read back.
+every executor can reach) and return what they wrote, read back.  New versions of the
+service's tables lie in a folder named after their input, so a rerun adds nothing twice.
 """
 
 from __future__ import annotations
@@ -112,13 +112,32 @@ def order_totals(spark, root):
     return orders.order_totals(orders.parse_order_bodies(Tables(spark, root).order_requests))
 
 
+def _stored(spark, root, job, tables, write, *settings):
+    """What ``write`` leaves for these tables as they are now, from this run or an earlier one."""
+    return stored_once(spark, job, input_version(spark, root, tables, *settings), write)
+
+
 def place_orders(spark, root):
     t = Tables(spark, root)
-    out = fresh_dir(spark, "place_orders")
-    orders.commit_orders(orders.place_orders(t.order_requests, t.reservations), out)
+    out = _stored(spark, root, "place_orders", ["order_requests", "reservations"],
+                  lambda folder: orders.commit_orders(orders.place_orders(t.order_requests, t.reservations), folder))
     return orders.read_committed(spark, out).select(*orders.PLACED_COLUMNS)
 
 
+def order_detail_merge(spark, root):
+    """Stored order lines and those of new orders; the new order headers are stored with them."""
+    t = Tables(spark, root)
+
+    def write(folder: str) -> None:
+        orders.commit_orders(orders.place_orders(t.order_requests, t.reservations), folder)
+        placed = orders.read_committed(spark, folder)
+        reservations = t.reservations.withColumn("sourceRequestId", F.lit(None).cast("long"))
+        reservations.unionByName(orders.stored_orders(placed)).write.parquet(f"{folder}/reservations")
+        orders.merge_order_lines(t.order_detail, placed).write.parquet(f"{folder}/order_detail")
+
+    return spark.read.parquet(_stored(spark, root, "order_detail_merge", ["order_requests", "reservations", "order_detail"], write) + "/order_detail")
+
+
 def order_history(spark, root):
     t = Tables(spark, root)
     return orders.order_history(t.reservations, t.order_detail, t.menu, t.restaurant)
@@ -145,9 +164,8 @@ def iso_timestamps(spark, root):
 
 def reservation_archive(spark, root):
     t = Tables(spark, root)
-    out = fresh_dir(spark, "reservation_archive")
-    arch, orphans = orders.reservation_archive(t.reservations, t.order_detail)
-    orders.write_archive(arch, orphans, out)
+    out = _stored(spark, root, "reservation_archive", ["reservations", "order_detail"],
+                  lambda folder: orders.write_archive(*orders.reservation_archive(t.reservations, t.order_detail), folder))
     return orders.read_archive(spark, out)
 
 
@@ -285,13 +303,20 @@ def drop_revoked(spark, root):
 
 
 def import_users(spark, root):
-    t = Tables(spark, root)
-    out = fresh_dir(spark, "import_users")
-    imported = accounts.import_users(t.auth_requests, t.users)
-    accounts.commit_signups(imported, _secret(spark), out)
+    t, secret = Tables(spark, root), _secret(spark)
+    out = _stored(spark, root, "import_users", ["auth_requests", "users"],
+                  lambda folder: accounts.commit_signups(accounts.import_users(t.auth_requests, t.users), secret, folder), secret)
     return accounts.read_committed(spark, out)
 
 
+def users_merge(spark, root):
+    """Stored accounts and newly signed-up ones, as one new version of the table."""
+    t, secret = Tables(spark, root), _secret(spark)
+    out = _stored(spark, root, "users_merge", ["auth_requests", "users"],
+                  lambda folder: accounts.merge_users(t.users, accounts.import_users(t.auth_requests, t.users), secret).write.parquet(f"{folder}/users"), secret)
+    return spark.read.parquet(f"{out}/users")
+
+
 def hash_passwords(spark, root):
     t = Tables(spark, root)
     return accounts.hash_passwords(accounts.import_users(t.auth_requests, t.users), _secret(spark))
@@ -400,7 +425,7 @@ def replay_calls(spark, root):
         for name, table in replay.replay_calls(*[getattr(t, n) for n in names])._asdict().items():
             table.write.parquet(f"{folder}/{name}")
 
-    return spark.read.parquet(stored_once(spark, "replay_calls", input_version(spark, root, names), write) + "/calls")
+    return spark.read.parquet(_stored(spark, root, "replay_calls", names, write) + "/calls")
 
 
 # ---------------------------------------------------------------- estimates and models

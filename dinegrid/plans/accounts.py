@@ -152,12 +152,18 @@ def hash_passwords(imported: DataFrame, secret: str) -> DataFrame:
     return ok.select("requestId", password_hash("_password", secret).alias("hash"))
 
 
-def new_accounts(imported: DataFrame, secret: str) -> DataFrame:
+def new_accounts(imported: DataFrame, secret: str, *more: str) -> DataFrame:
     """Rows to append to ``users``: the password column holds the salted hash."""
     ok = _spread(imported.where(F.col("status") == "ok"))
     return ok.select(F.col("userId").alias("id"), "email",
                      password_hash("_password", secret).alias("password"),
-                     "nickname", "phone", F.col("ts").alias("createdAt"))
+                     "nickname", "phone", F.col("ts").alias("createdAt"), *more)
+
+
+def merge_users(users: DataFrame, imported: DataFrame, secret: str) -> DataFrame:
+    """A new version of ``users``: stored accounts, and the accepted sign-ups with the call they came from."""
+    made = new_accounts(imported, secret, "requestId").withColumnRenamed("requestId", "sourceRequestId")
+    return users.withColumn("sourceRequestId", F.lit(None).cast("long")).unionByName(made)
 
 
 def commit_signups(imported: DataFrame, secret: str, out_dir: str) -> None:

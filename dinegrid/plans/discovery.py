@@ -23,7 +23,8 @@ from dinegrid.functions.geo import distance_m
 from dinegrid.functions.stats import mean_half_up_4
 from dinegrid.functions.text import SEARCHABLE_COLUMNS, keyword_terms, strip_ws, tokens
 from dinegrid.functions.timefmt import iso_timestamp
-from dinegrid.operators.ranking import page_bounds, top_per_group
+from dinegrid.operators.ranking import page_bounds, top_per_group, top_to_depth
+from dinegrid.operators.sequence import pages
 from dinegrid.operators.spatial import nearest_k
 from dinegrid.sources.tables import Tables
 
@@ -120,19 +121,17 @@ def _prefix_key(c: Column) -> Column:
 def term_hits(terms: DataFrame, index: DataFrame) -> DataFrame:
     """(term, id) for every distinct term and every listing with a token it prefixes.
 
-    The index is expanded to the token prefixes of length 1..PREFIX_KEY_LEN so a
-    term joins on its own first characters (an equi-join), then the full
-    ``startswith`` test settles longer terms.  Terms are distinct before the join, so
-    a popular keyword costs the same as a rare one.
+    Terms first meet the dictionary of distinct tokens, which grows far slower than the
+    listings, and only the tokens that a term begins fetch theirs.  A token is found by its
+    prefixes of length 1..PREFIX_KEY_LEN, an equi-join that settles short terms at once;
+    longer terms are told apart by the full ``startswith`` test.
     """
-    tok = index.select("token", "id").distinct()
-    keyed = (tok.withColumn("_len", F.explode(F.sequence(
-                F.lit(1), F.least(F.length("token"), F.lit(PREFIX_KEY_LEN)))))
-             .select("token", "id", F.substring("token", 1, F.col("_len")).alias("_key")))
+    words = index.select("token").distinct()
+    keyed = words.withColumn("_key", F.explode(F.transform(
+        F.sequence(F.lit(1), F.least(F.length("token"), F.lit(PREFIX_KEY_LEN))), lambda n: F.substring("token", F.lit(1), n))))
     t = terms.select("term").distinct().withColumn("_key", _prefix_key(F.col("term")))
-    return (t.join(keyed, "_key")
-            .where(F.col("token").startswith(F.col("term")))
-            .select("term", "id").distinct())
+    begun = t.join(keyed, "_key").where(F.col("token").startswith(F.col("term"))).select("term", "token")
+    return begun.join(index.select("token", "id"), "token").select("term", "id").distinct()
 
 
 def numbered_termsets(termsets: DataFrame) -> DataFrame:
@@ -260,10 +259,6 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
           .withColumn("terms", F.coalesce(keyword_terms("keyword"), F.array().cast("array<string>")))
           .withColumn("termsKey", _terms_key(F.col("terms")))
           .withColumn("_need", F.least(F.coalesce(F.try_add("offset", "limit"), F.lit(listings)), F.lit(listings))))
-    # The deepest page any call asks for; a literal bound lets Catalyst cut every
-    # ranking window down to it before the shuffle.
-    cap = ok.agg(F.max("_need")).first()[0] or 0
-
     # Term sets numbered once; the empty set keeps every listing.
     numbered = numbered_termsets(ok.select("termsKey", "terms"))
     ok = ok.join(numbered.select("termsKey", "_tsid"), "termsKey")
@@ -281,8 +276,7 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
     scored = (by_score.join(cands, "_tsid")
               .join(rated.select("id", "cnt", "avg"), "id")
               .withColumn("_score", score))
-    score_ranked = (top_per_group(scored, ["_tsid", "order"], [F.desc("_score"), F.asc("id")], cap)
-                    .where(F.col("rank") <= F.col("_need"))
+    score_ranked = (top_to_depth(scored, ["_tsid", "order"], [F.desc("_score"), F.asc("id")], "_need")
                     .select("_tsid", "order", "id", "rank"))
     score_pages = (ok.where(F.col("order") != "distance")
                    .select("requestId", "_tsid", "order", "offset", "limit", "lat", "lng")
@@ -298,8 +292,7 @@ def search_restaurants(searches: DataFrame, restaurant: DataFrame, review: DataF
     grp_points = cands.join(rated.select("id", "latitude", "longitude"), "id")
     no_coords = grp_points.where(F.col("latitude").isNull() | F.col("longitude").isNull())
     used_sets = classes.groupBy("_tsid").agg(F.max("_need").alias("_setNeed"))
-    null_ranked = (top_per_group(no_coords.join(used_sets, "_tsid"), ["_tsid"], [F.col("id")], cap)
-                   .where(F.col("rank") <= F.col("_setNeed")))
+    null_ranked = top_to_depth(no_coords.join(used_sets, "_tsid"), ["_tsid"], [F.col("id")], "_setNeed")
     nulls_first = (classes.select("_cls", "_tsid", "_need").join(null_ranked, "_tsid")
                    .where(F.col("rank") <= F.col("_need")).select("_cls", "id", "rank"))
     n_null = no_coords.groupBy("_tsid").agg(F.count(F.lit(1)).alias("_nnull"))
@@ -356,6 +349,21 @@ def menu_pages(menu: DataFrame, page: int = DEFAULT_LIMIT) -> DataFrame:
                          "imgUrl", "createdAt", "updatedAt")
 
 
+def menu_browse(menu: DataFrame, calls: DataFrame) -> DataFrame:
+    """Any page of a restaurant's menu: (restaurantId, offset, limit, count, items) for each call.
+
+    ``calls`` has restaurantId, offset and limit; these are 0 and 20 when missing.  Items are
+    in order of their ids.  Past the end, and without a menu, a page is empty.
+    """
+    asked = calls.select("restaurantId", F.greatest(F.coalesce("offset", F.lit(0)), F.lit(0)).cast("long").alias("offset"),
+                         F.greatest(F.coalesce("limit", F.lit(DEFAULT_LIMIT)), F.lit(0)).cast("long").alias("limit")).distinct()
+    rows = menu.select(F.col("id").alias("menuId"), *[c for c in menu.columns if c != "id"])
+    found = pages(rows, "restaurantId", ["menuId"], asked).groupBy("restaurantId", "offset", "limit").agg(F.array_sort(F.collect_list("_row")).alias("items"))
+    items = F.coalesce("items", F.array().cast(found.schema["items"].dataType))
+    return asked.join(found, ["restaurantId", "offset", "limit"], "left").select(
+        "restaurantId", "offset", "limit", F.size(items).cast("long").alias("count"), items.alias("items"))
+
+
 # ---------------------------------------------------------------- export
 
 def search_json(answers: DataFrame) -> DataFrame:

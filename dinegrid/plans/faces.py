@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinegrid.functions.timefmt import wall_micros
-from dinegrid.functions.urls import PHOTO_BASE_URL, photo_key, photo_url
+from dinegrid.functions.urls import PHOTO_BASE_URL, photo_key, photo_key_for_user, photo_url
 from dinegrid.operators.similarity import best_matches, similar_pairs
 
 MAIN_COLLECTION = "guests-main"
@@ -237,7 +237,8 @@ def enroll_faces(face_requests: DataFrame, face: DataFrame, base: str = PHOTO_BA
     ts and embedding for the writes.
 
     The first usable upload of a user without a face row is ok; later uploads of that
-    user are already_enrolled; earlier ones without a face are no_face.
+    user are already_enrolled; earlier ones without a face are no_face.  A call without a
+    user is no_user.
     """
     calls = _calls(face_requests, "index")
     photo_ok = _has_photo() & _is_image()
@@ -246,7 +247,8 @@ def enroll_faces(face_requests: DataFrame, face: DataFrame, base: str = PHOTO_BA
     enrolled = face.select("userId").distinct().withColumn("_has", F.lit(True))
     j = calls.join(first_ok, "userId", "left").join(enrolled, "userId", "left")
     key = _order_key()
-    status = (F.when(~_has_photo(), F.lit("no_photo")).when(~_is_image(), F.lit("not_image"))
+    status = (F.when(F.col("userId").isNull(), F.lit("no_user"))
+              .when(~_has_photo(), F.lit("no_photo")).when(~_is_image(), F.lit("not_image"))
               .when(F.col("_has").isNotNull(), F.lit("already_enrolled"))
               .when(F.col("_first").isNotNull() & (key > F.col("_first")), F.lit("already_enrolled"))
               .when(F.col("embedding").isNull(), F.lit("no_face"))
@@ -273,6 +275,13 @@ def enrolment_rows(enrolled: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return face_rows, gallery_rows, photo_rows
 
 
+def enrolment_photos(enrolled: DataFrame, content_type: str = "image/jpg") -> DataFrame:
+    """(objectKey, userId, requestId, contentType, content) of the accepted enrolments, which have
+    their photo's bytes as ``content``.  A user has one key, whatever type was uploaded."""
+    return enrolled.where(F.col("status") == "ok").select(
+        photo_key_for_user("userId").alias("objectKey"), "userId", "requestId", F.lit(content_type).alias("contentType"), "content")
+
+
 def photo_upsert(photos: DataFrame, uploads: DataFrame) -> DataFrame:
     """The photo store with each upload stored under its key, replacing an older
     object with the same key: an anti join on objectKey, then a union."""

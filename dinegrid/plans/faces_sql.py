@@ -71,7 +71,7 @@ WITH c AS (SELECT * FROM face_requests WHERE action = 'index' QUALIFY row_number
 f AS (SELECT userId, min((ts, requestId)) AS k FROM c
       WHERE contentType LIKE '%image%' AND embedding IS NOT NULL GROUP BY userId),
 s AS (
-  SELECT c.requestId, c.userId, CASE
+  SELECT c.requestId, c.userId, CASE WHEN c.userId IS NULL THEN 'no_user'
     WHEN contentType IS NULL THEN 'no_photo' WHEN contentType NOT LIKE '%image%' THEN 'not_image'
     WHEN c.userId IN (SELECT userId FROM face) THEN 'already_enrolled'
     WHEN f.k IS NOT NULL AND (c.ts, c.requestId) > f.k THEN 'already_enrolled'

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from dinegrid.functions.timefmt import iso_timestamp
 from dinegrid.operators.ranking import top_per_group
+from dinegrid.operators.sequence import pages
 
 # Bodies are read with every scalar as text; checks and casts come after.
 ORDER_BODY_SCHEMA = StructType([
@@ -40,6 +41,7 @@ UNKNOWN_PRICE = -1
 
 RESERVATION_COLUMNS = ["id", "userId", "restaurantId", "people", "reservTime", "type",
                        "createdAt", "isVisited", "priceSum"]
+SHOWN = ["orderInfo", "menuInfo", "restaurantInfo"]
 LINE_FIELDS = ["menuId", "count", "menuName", "price", "description", "imgUrl"]
 RESTAURANT_COLUMNS = ["id", "name", "category", "locCity", "locDistrict", "locDetail",
                       "latitude", "longitude", "createdAt", "updatedAt"]
@@ -193,6 +195,13 @@ def merge_reservations(reservations: DataFrame, checkins: DataFrame, placed: Dat
     return marked.unionByName(stored_orders(placed))
 
 
+def merge_order_lines(order_detail: DataFrame, placed: DataFrame) -> DataFrame:
+    """A new version of ``order_detail``: stored lines, and those of accepted orders with the call they came from."""
+    return order_detail.select("orderId", "menuId", "count", F.lit(None).cast("long").alias("sourceRequestId")).unionByName(
+        placed.where(F.col("status") == "ok").select("orderId", F.explode("lines").alias("l"), F.col("requestId").alias("sourceRequestId"))
+        .select("orderId", "l.menuId", "l.count", "sourceRequestId"))
+
+
 # ---------------------------------------------------------------- current lines
 
 def lines_with_menu(order_detail: DataFrame, menu: DataFrame) -> DataFrame:
@@ -241,15 +250,31 @@ def order_history(reservations: DataFrame, order_detail: DataFrame, menu: DataFr
     # The page feeds both the line filter and the output: rank once.
     ranked = top_per_group(reservations, ["userId"], [F.desc("reservTime"), F.asc("id")], page) \
         .checkpoint(eager=True)
+    return _shown(ranked, order_detail, menu, restaurant).select("userId", F.col("rank").cast("int").alias("rank"), *SHOWN)
+
+
+def history_pages(calls: DataFrame, reservations: DataFrame, order_detail: DataFrame, menu: DataFrame, restaurant: DataFrame) -> DataFrame:
+    """Any page of a user's order history, newest booking first.
+
+    ``calls`` has userId, offset and limit; these are 0 and 20 when missing.  One row per order
+    shown: (userId, offset, limit, rank, orderInfo, menuInfo, restaurantInfo).
+    """
+    asked = calls.select("userId", F.greatest(F.coalesce("offset", F.lit(0)), F.lit(0)).cast("long").alias("offset"),
+                         F.greatest(F.coalesce("limit", F.lit(HISTORY_PAGE)), F.lit(0)).cast("long").alias("limit")).distinct()
+    page = pages(reservations.select(*RESERVATION_COLUMNS), "userId", [F.desc("reservTime"), F.asc("id")], asked)
+    page = page.select(F.col("offset").alias("_offset"), F.col("limit").alias("_limit"), F.col("_place").cast("int").alias("rank"), "_row.*").checkpoint(eager=True)
+    return _shown(page, order_detail, menu, restaurant).select(
+        "userId", F.col("_offset").alias("offset"), F.col("_limit").alias("limit"), "rank", *SHOWN)
+
+
+def _shown(ranked: DataFrame, order_detail: DataFrame, menu: DataFrame, restaurant: DataFrame) -> DataFrame:
+    """Orders of a page with SHOWN: the order, its lines and its restaurant."""
     lines = nested_lines(order_detail, menu, ranked)
     rest = restaurant.select(F.col("id").alias("_rid"),
                              F.struct(*[F.col(c) for c in RESTAURANT_COLUMNS]).alias("restaurantInfo"))
     out = (ranked.join(lines, ranked["id"] == lines["orderId"], "left")
            .join(rest, F.col("restaurantId") == F.col("_rid"), "left"))
-    return out.select("userId", F.col("rank").cast("int").alias("rank"),
-                      _order_struct().alias("orderInfo"),
-                      F.coalesce(F.col("menuInfo"), _empty_lines()).alias("menuInfo"),
-                      "restaurantInfo")
+    return out.withColumns({"orderInfo": _order_struct(), "menuInfo": F.coalesce(F.col("menuInfo"), _empty_lines())})
 
 
 def order_details(reservations: DataFrame, order_detail: DataFrame, menu: DataFrame) -> DataFrame:
