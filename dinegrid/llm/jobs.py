@@ -41,7 +41,7 @@ def classify_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
     labels = table(spark, root, "labels").select("doc_id", "quality").where(~held_out)
-    model = quality_classifier.fit(docs.join(labels, "doc_id"))
+    model = quality_classifier.fit(docs, labels)
     return quality_classifier.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.operators.ranking import top_per_group
+
 #: Labelled rows of each class that a model is fitted on at most.
 SAMPLE_ROWS = 1500
 DICTIONARY_BYTES = 64 << 10
@@ -65,16 +67,22 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return t
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Learns from at most ``sample_rows`` rows of each class, chosen by a hash of ``key``.
+def fit(docs: DataFrame, labels: DataFrame | None = None, text: str = "text", label: str = "quality", key: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> Model:
+    """Learns from at most ``sample_rows`` labelled rows of each class, chosen by a hash of ``key``.
 
-    Two thirds build the dictionaries, the rest the curve; classes weigh as often as they
-    occur among all labelled rows.  Rows without text or label are left out.  With one
+    ``labels`` has ``key`` and ``label``; without it, ``docs`` does.  Rows are chosen there, so only
+    their texts are fetched.  Two thirds build the dictionaries, the rest the curve; classes weigh as
+    often as they occur among all labels.  Rows without key, text or label are left out.  With one
     class only, every text scores the share of that class.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"), F.xxhash64(key).alias("h"))
-    share = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
-    texts = {y: [r["t"].encode() for r in rows.where(F.col("y") == y).orderBy("h").limit(sample_rows).select("t").collect()] for y in (0, 1)}
+    known = (docs if labels is None else labels).select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).where("k is not null and y in (0, 1)")
+    share = {r["y"]: r["n"] for r in known.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
+    chosen = top_per_group(known.distinct().withColumn("h", F.xxhash64("k")), ["y"], [F.col("h"), F.col("k")], sample_rows)
+    # At most two samples of keys, so they go to where the texts are.
+    found = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(chosen), "k")
+    texts = {0: [], 1: []}
+    for r in sorted(found.select("y", "h", "t").collect()):
+        texts[r["y"]].append(r["t"].encode())
     if min(len(t) for t in texts.values()) < 3:
         p = (share.get(1, 0) + 0.5) / (sum(share.values()) + 1)
         return Model(b"", b"", (0.0, 0.0, math.log(p / (1 - p))))

@@ -2,9 +2,9 @@
 
 Fixed cutoffs fit one kind of page and punish the others.  Here every (language,
 source) group keeps a mergeable quantile sketch of each text measure; a document is an
-outlier when a measure lies far above what its own group shows.  Groups with few
-documents use the merged sketch of their language, and small languages that of all
-documents.  Only built-in functions run, so nothing leaves the JVM.
+outlier when a measure lies far above what its own group shows.  The smaller a group, the
+more the merged sketch of its language counts beside its own, and so on from languages to
+all documents.  Only built-in functions run, so nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ OTHER_THAN_SYMBOLS = "[^#*$%&|<>]+"
 OTHER_THAN_CAPITALS = "[^A-Z]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A group judges its own documents from this many on.
-MIN_GROUP = 200
+# A group of this many documents counts half in its own cutoffs; the share rises with its size.
+HALF_GROUP = 200
 # A cutoff is the 75th percentile, plus this many times the distance to the median ...
 SPREAD = 4.0
 # ... plus a share that is never suspicious: symbols per character of words, repeated
@@ -94,10 +94,14 @@ def cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source") ->
     whole = groups.agg(*name("all")).withColumn("_one", F.lit(1))
     near = (groups.join(langs.withColumnRenamed("_lang", "_l"), F.col("_lang").eqNullSafe(F.col("_l")))
             .withColumn("_one", F.lit(1)).join(whole, "_one"))
+    own, wider = (F.col(n) / (F.col(n) + HALF_GROUP) for n in ("_n", "_lang_n"))
     limits = []
     for m, margin in MARGIN.items():
-        sketch = F.when(F.col("_n") >= MIN_GROUP, F.col(m)).when(F.col("_lang_n") >= MIN_GROUP, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        high, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.75, 0.5))
+        def quantile(q: float) -> Column:
+            group, language, every = (F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for c in (m, f"lang_{m}", f"all_{m}"))
+            return own * group + (1 - own) * (wider * language + (1 - wider) * every)
+
+        high, middle = quantile(0.75), quantile(0.5)
         limits.append((high + SPREAD * (high - middle) + margin).alias(f"limit_{m}"))
     return near.select("_lang", "_source", *limits)
 
