@@ -14,15 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinegrid.llm.storage import saved
-from dinegrid.llm.wordhash import Words, chunks, mix, ranges, span_hash
+from dinegrid.llm.exact_dedup import FINGERPRINT_BITS, repeated_fingerprints
+from dinegrid.llm.storage import saved, written
+from dinegrid.llm.wordhash import Words, bitmap, chunks, in_bitmap, mix, ranges, span_hash
 
 #: Cells of the tables that words and shingles are counted in: 1 MB each, whatever the input.
 CELL_BITS = 18
+#: Cells that a task sends in one row.
+CELLS_SENT = 1 << 13
 BITMAP_BITS = 26
 
 
@@ -78,12 +82,21 @@ def count_cells(docs: DataFrame, text: str, kind: Kind) -> Broadcast:
                     _, _, first, n = _segments(words, kind.lines)
                     for row, hashes in enumerate((words.hashes(), _shingles(words, first, n, kind.width)[3])):
                         total[row] += np.bincount((hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=1 << CELL_BITS)
-        cell = np.flatnonzero(total.ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(total.ravel()[cell])], names=["cell", "n"])
+        parts = total.reshape(-1, CELLS_SENT)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts)), pa.int32()), pa.array([zstandard.compress(p.tobytes(), 1) for p in parts], pa.binary())], names=["part", "counts"])
 
-    table = docs.select(text).mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cells = np.zeros(2 << CELL_BITS, np.float32)
-    cells[table["cell"].to_numpy()] = table["n"].to_numpy()
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(zstandard.decompress(counts), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
+
+    schema = "part int, counts binary"
+    table = docs.select(text).mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toArrow()
+    cells = np.zeros((2 << CELL_BITS) // CELLS_SENT * CELLS_SENT, np.float32).reshape(-1, CELLS_SENT)
+    for part, counts in zip(table["part"].to_pylist(), table["counts"].to_pylist()):
+        cells[part] = np.frombuffer(counts, np.int64)
     return docs.sparkSession.sparkContext.broadcast(cells.reshape(2, -1))
 
 
@@ -169,7 +182,22 @@ def lists(distinct: DataFrame, lead: Column) -> DataFrame:
     ``distinct`` has columns set (a struct), n and prefix, one row per different set.
     ``lead`` chooses each list's leading set: the one whose value is least.
     """
-    postings = distinct.select("set", "n", lead.alias("_lead"), F.posexplode("prefix").alias("place", "member")).repartition("member")
+    # Most members stand in one prefix only and can link nothing.  Quotient filters tell which
+    # ones repeat for a few bytes each, so the others never reach the shuffle.
+    short = FINGERPRINT_BITS
+    repeated = written(repeated_fingerprints(distinct.select(F.explode(F.transform("prefix", lambda m: F.shiftrightunsigned(m, 64 - short))).alias("print"))))
+    shared = distinct.sparkSession.sparkContext.broadcast(bitmap(repeated, "print", BITMAP_BITS + 1))
+
+    def listed(prefixes: pa.Array) -> pa.Array:
+        members, first = prefixes.flatten().to_numpy(), prefixes.offsets.to_numpy()
+        first = first - first[0]
+        keep = in_bitmap(shared.value, members.view(np.uint64) >> np.uint64(64 - short))
+        place = np.arange(len(members)) - np.repeat(first[:-1], np.diff(first))
+        at = np.concatenate([[0], np.cumsum(keep)])[first]
+        return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.StructArray.from_arrays([pa.array(place[keep], pa.int32()), pa.array(members[keep])], names=["place", "member"]))
+
+    some = F.arrow_udf(listed, "array<struct<place: int, member: long>>")("prefix")
+    postings = distinct.select("set", "n", lead.alias("_lead"), F.explode(some).alias("p")).select("set", "n", "_lead", "p.*").repartition("member")
     heads = postings.groupBy("member").agg(F.count(F.lit(1)).alias("many"), F.min(F.struct("_lead", "set", "n", "place")).alias("lead"))
     # All columns stay, so that both sides of the join read one shuffle.
     return postings.join(heads.where("many > 1"), "member")
