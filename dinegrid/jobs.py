@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinegrid.plans import accounts, discovery, estimates, faces, learning, networks, orders, places, replay, reports
-from dinegrid.session import fresh_dir
+from dinegrid.session import checkpoint_root, fresh_dir
 from dinegrid.sources.results import input_version, stored_once
 from dinegrid.sources.tables import Tables
 
@@ -305,7 +305,7 @@ def drop_revoked(spark, root):
 def import_users(spark, root):
     t, secret = Tables(spark, root), _secret(spark)
     out = _stored(spark, root, "import_users", ["auth_requests", "users"],
-                  lambda folder: accounts.commit_signups(accounts.import_users(t.auth_requests, t.users), secret, folder), secret)
+                  lambda folder: accounts.commit_signups(accounts.import_users(t.auth_requests, t.users), secret, folder))
     return accounts.read_committed(spark, out)
 
 
@@ -313,7 +313,7 @@ def users_merge(spark, root):
     """Stored accounts and newly signed-up ones, as one new version of the table."""
     t, secret = Tables(spark, root), _secret(spark)
     out = _stored(spark, root, "users_merge", ["auth_requests", "users"],
-                  lambda folder: accounts.merge_users(t.users, accounts.import_users(t.auth_requests, t.users), secret).write.parquet(f"{folder}/users"), secret)
+                  lambda folder: accounts.merge_users(t.users, accounts.import_users(t.auth_requests, t.users), secret).write.parquet(f"{folder}/users"))
     return spark.read.parquet(f"{out}/users")
 
 
@@ -476,22 +476,30 @@ def table_snapshot(spark, root):
 
 # ---------------------------------------------------------------- streams
 
+def _stream_dir(spark, root, job, *tables):
+    """Where a stream over ``root`` keeps its progress and results: called again, it goes on there.
+
+    ``tables`` are those that it takes as they stand at its start; new versions start it anew.
+    """
+    return f"{checkpoint_root(spark)}/{job}/{input_version(spark, root, list(tables), root)}"
+
+
 def order_stream(spark, root):
     from dinegrid.streaming import jobs as streams
-    return streams.order_stream(spark, root, Tables(spark, root).reservations, fresh_dir(spark, "order_stream"))
+    return streams.order_stream(spark, root, Tables(spark, root).reservations, _stream_dir(spark, root, "order_stream", "reservations"))
 
 
 def checkin_stream(spark, root):
     from dinegrid.streaming import jobs as streams
     t = Tables(spark, root)
     return streams.checkin_stream(spark, root, t.gallery, t.face, t.users, t.reservations,
-                                  fresh_dir(spark, "checkin_stream"))
+                                  _stream_dir(spark, root, "checkin_stream", "gallery", "face", "users", "reservations"))
 
 
 def checkin_counts_stream(spark, root):
     from dinegrid.streaming import jobs as streams
     t = Tables(spark, root)
-    out = fresh_dir(spark, "checkin_counts_stream")
+    out = _stream_dir(spark, root, "checkin_counts_stream", "gallery", "face", "users", "reservations")
     streams.checkin_stream(spark, root, t.gallery, t.face, t.users, t.reservations, out)
     return streams.checkin_counts(spark, out)
 
@@ -499,14 +507,14 @@ def checkin_counts_stream(spark, root):
 def signup_stream(spark, root):
     from dinegrid.streaming import jobs as streams
     return streams.signup_stream(spark, root, Tables(spark, root).users, _secret(spark),
-                                 fresh_dir(spark, "signup_stream"))
+                                 _stream_dir(spark, root, "signup_stream", "users"))
 
 
 def search_traffic_windows(spark, root):
     from dinegrid.streaming import jobs as streams
-    return streams.search_traffic_windows(spark, root, fresh_dir(spark, "search_traffic_windows"))
+    return streams.search_traffic_windows(spark, root, _stream_dir(spark, root, "search_traffic_windows"))
 
 
 def revoked_token_stream(spark, root):
     from dinegrid.streaming import jobs as streams
-    return streams.revoked_token_stream(spark, root, fresh_dir(spark, "revoked_token_stream"))
+    return streams.revoked_token_stream(spark, root, _stream_dir(spark, root, "revoked_token_stream"))
