@@ -1,20 +1,20 @@
 """A byte language model by context-tree weighting.
 
-Each byte of a word is eight binary choices.  A choice is predicted by the counts seen
-after the last 0, 1, ... 5 bytes of the word; at every depth a Krichevsky-Trofimov
-estimate is mixed with what the longer contexts say, by how well either would have
-coded the training text.  No depth has to be chosen, and unseen words fall back to
-shorter contexts by themselves.
-
-Contexts end where a word begins, so a word has one probability wherever it stands.  The
-corpus is therefore reduced to its vocabulary before any context is counted, and a
-text's probability is the product over its words and its end.
+Each byte of a text is eight binary choices.  A choice is predicted by the counts seen
+after the last 0, 1, ... 5 bytes, spaces and the words before included; at every depth a
+Krichevsky-Trofimov estimate is mixed with what the longer contexts say, by how well
+either would have coded the training text.  No depth has to be chosen, and unseen
+contexts fall back to shorter ones by themselves.
+
+Tasks sum up their contexts before the shuffle, so what travels grows with the number of
+different contexts and not with the text.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 
 from dinegrid.llm.columns import unwrapped
 from dinegrid.llm.storage import saved
-from dinegrid.llm.wordhash import Words, chunks, flat, ranges
+from dinegrid.llm.wordhash import Words, chunks, flat, merged, ranges
 
 DEPTH = 5
 CHUNK_BYTES = 2 << 20
-#: Words whose figures every task holds (about 32 bytes each); the others are joined.
+#: Context bytes that tell subtrees apart, and how far they are to the left in a key.
+ROOT = 2
+ROOT_SHIFT = 8 * (DEPTH + 1 - ROOT)
+#: Contexts that a task holds before it passes them on.
+KEYS_HELD = 1 << 21
+#: Words whose figures every task holds (about 24 bytes each); the others are joined.
 COMMON_WORDS = 1 << 19
-#: Byte groups whose probabilities every task may hold; a larger table is joined.
-SHARED_GROUPS = 1 << 21
+#: Contexts whose probabilities every task may hold (16 bytes each); a larger table is joined.
+SHARED_KEYS = 1 << 22
 END = b"\n"  # stands for the end of a text; no word contains it
 LN2 = math.log(2)
 
@@ -63,92 +68,185 @@ def vocabulary(docs: DataFrame, text: str, learn: Column) -> DataFrame:
     return docs.select(text, F.coalesce(learn, F.lit(False))).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _groups(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(word, context and next byte) of every choice in a column of words."""
-    raw, at = flat(column)
-    size = np.diff(at)
-    end = (size == 1) & (raw[at[:-1]] == END[0]) if len(size) else size == 1
-    steps = size + ~end  # a word is closed by a space
-    padded = np.full(int((size + 1).sum()) + 1, 32, np.uint64)
-    begin = at[:-1] + np.arange(len(size)) + 1  # a space before each word, also the one that closes the last
-    padded[ranges(begin, size)] = raw
-    position, word = ranges(begin, steps), np.repeat(np.arange(len(size)), steps)
-    key = padded[position]
-    for back in range(1, DEPTH + 1):
-        there = position - back
-        key |= np.where(there >= begin[word] - 1, padded[np.maximum(there, 0)], 0).astype(np.uint64) << np.uint64(8 * back)
-    return word, key.astype(np.int64)
-
+def _choices(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(where each text begins, context and byte at every place) of the running texts.
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series for x >= 1/2, after three steps up."""
-    y = x + 3
-    return ((y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
-            - F.log(x * (x + 1) * (x + 2)))
+    A text is its words with one space between them and an end; ends also stand before it.
+    The nearest context byte comes first, so a shorter context is a prefix of a longer one.
+    """
+    joined, at = words.joined()
+    edge = at[words.first]
+    size = np.diff(edge)
+    begin = np.concatenate([[0], np.cumsum(np.maximum(size, 1))])
+    inner, taken = np.ones(begin[-1], bool), np.ones(len(joined), bool)
+    inner[begin[1:] - 1] = False
+    taken[edge[1:][size > 0] - 1] = False
+    text = np.full(begin[-1], END[0], np.uint8)
+    text[inner] = joined[taken]
+    key = text.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        before = np.full(len(text), END[0], np.int64)
+        before[back:] = text[:-back]
+        before[ranges(begin[:-1], np.minimum(np.diff(begin), back))] = END[0]
+        key |= before << 8 * (DEPTH + 1 - back)
+    return begin, key
 
 
-def byte_groups(words: DataFrame) -> DataFrame:
-    """(key, p): log10 probability of each byte after its context, for all that ``words`` need."""
+def byte_counts(docs: DataFrame, text: str, learn: Column) -> DataFrame:
+    """(key, n): every context and byte in the texts, and how often the rows marked ``learn`` have it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = lambda run: pa.RecordBatch.from_arrays([pa.array(run[0]), pa.array(run[1])], names=["key", "n"])
+        runs, held = [], 0
         for batch in batches:
-            word, key = _groups(batch.column(0))
-            keys, which = np.unique(key, return_inverse=True)
-            n = np.bincount(which, batch.column(1).to_numpy()[word], len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
-
-    groups = saved(words.select("word", "n").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    bits = F.posexplode(F.array(*[F.struct(
-        (F.lit(1 << k) + F.shiftright(F.col("key").bitwiseAND(255), 8 - k)).cast("int").alias("node"),
-        F.shiftright("key", 7 - k).bitwiseAND(1).cast("int").alias("bit")) for k in range(8)])).alias("k", "choice")
-    choices = groups.select("key", "n", F.shiftright("key", 8).alias("context"), bits).select("key", "n", "context", "choice.*")
-
-    def weighed(counts: DataFrame, leaf: bool) -> DataFrame:
-        zeros, ones = F.col("n0").cast("double"), F.col("n1").cast("double")
-        own = F.when(zeros + ones == 0, 0.0).otherwise(_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi))
-        level = counts.withColumn("own", own)
-        if leaf:
-            return level.withColumn("mixed", F.col("own"))
-        gap = F.col("own") - F.col("longer")
-        # log(e^own / 2 + e^longer / 2), and the share that this depth's own estimate has in it
-        return level.withColumns({"mixed": F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(gap))) - LN2, "share": 1 / (1 + F.exp(-F.least(F.greatest(gap, F.lit(-700.0)), F.lit(700.0))))})
-
-    sums = [F.sum(F.when(F.col("bit") == b, F.col("n")).otherwise(0)).alias(f"n{b}") for b in (0, 1)]
-    level = saved(weighed(choices.groupBy("context", "node").agg(*sums), True))
-    guess = level.select("context", "node", ((F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)).alias("p1"))
-    for depth in reversed(range(DEPTH)):
-        shorter = F.col("context").bitwiseAND((1 << 8 * depth) - 1)
-        level = saved(weighed(level.groupBy(shorter.alias("context"), "node").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("mixed").alias("longer")), False))
-        above = level.select(F.col("context").alias("_c"), F.col("node").alias("_n"), "share", ((F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)).alias("_p"))
-        guess = (guess.join(above, (shorter == F.col("_c")) & (F.col("node") == F.col("_n")))
-                 .select("context", "node", (F.col("share") * F.col("_p") + (1 - F.col("share")) * F.col("p1")).alias("p1")))
-    return (choices.join(guess, ["context", "node"]).groupBy("key")
-            .agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("p1")).otherwise(1 - F.col("p1")))).alias("p")))
-
-
-def word_scores(words: DataFrame, groups: DataFrame, shared_groups: int = SHARED_GROUPS) -> DataFrame:
-    """``words`` with ``p``, the log10 probability of each word."""
-    if groups.count() <= shared_groups:
-        table = groups.orderBy("key").toArrow()
-        shared = words.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["p"].to_numpy()))
-
-        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            keys, p = shared.value
-            for column in batches:
-                word, key = _groups(column)
-                yield pa.array(np.bincount(word, p[np.searchsorted(keys, key)], len(column)) if len(word) else np.zeros(len(column)))
-
-        return words.withColumn("p", F.arrow_udf(look_up, "double")("word"))
-
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
-            word, key = _groups(column)
-            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(word, np.arange(len(column) + 1)), pa.int32()), pa.array(key))
+            use = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for first, last, words in chunks(batch.column(0), True):
+                begin, key = _choices(words)
+                both = np.sort(2 * key + np.repeat(use[first:last], np.diff(begin)))
+                new = np.flatnonzero(np.diff(both >> 1, prepend=-1))
+                runs.append((both[new] >> 1, np.add.reduceat(both & 1, new)))
+                held += len(new)
+                if held > KEYS_HELD:
+                    runs = [merged(runs)]
+                    held = len(runs[0][0])
+                    if held > KEYS_HELD // 2:
+                        yield row(runs[0])
+                        runs, held = [], 0
+        if runs:
+            yield row(merged(runs))
+
+    return docs.select(text, F.coalesce(learn, F.lit(False))).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series for x >= 1/2, after four steps up."""
+    y = x + 4
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - 1 / (1680 * y**7) - np.log(x * (x + 1) * (x + 2) * (x + 3))
+
+
+class Tree(NamedTuple):
+    """Contexts of one depth and the bytes after them, with what they say about each of a byte's bits."""
+
+    key: np.ndarray
+    n: np.ndarray
+    mixed: np.ndarray  # 8 rows: log probability of the training choices, at the first key of each group
+    fixed: np.ndarray  # 8 rows: the chance of a key's bit is fixed + free * (chance by longer contexts)
+    free: np.ndarray
+
+
+def _level(key: np.ndarray, n: np.ndarray, longer: np.ndarray | None) -> Tree:
+    """Estimates for sorted distinct keys; ``longer`` has the mixed values of the next depth, summed by key."""
+    mixed, fixed, free = (np.zeros((8, len(key))) for _ in range(3))
+    for k in range(8 if len(key) else 0):
+        node, bit = key >> (8 - k), key >> (7 - k) & 1
+        first = np.flatnonzero(np.diff(node, prepend=-1))
+        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key))))
+        total, ones = np.add.reduceat(n, first).astype(float), np.add.reduceat(n * bit, first).astype(float)
+        own = np.where(total > 0, _log_gamma(total - ones + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(total + 1) - math.log(math.pi), 0.0)
+        one = ((ones + 0.5) / (total + 1))[group]
+        chance = np.where(bit == 1, one, 1 - one)
+        if longer is None:
+            mixed[k, first], fixed[k] = own, chance
+            continue
+        deep = np.add.reduceat(longer[k], first)
+        mixed[k, first] = np.logaddexp(own, deep) - LN2
+        share = 1 / (1 + np.exp(np.clip(deep - own, -700, 700)))[group]  # this depth's part in the mixture
+        fixed[k], free[k] = share * chance, 1 - share
+    return Tree(key, n, mixed, fixed, free)
+
+
+def _climb(tree: Tree, steps: int) -> tuple[Tree, np.ndarray, np.ndarray]:
+    """The tree ``steps`` depths up, and fixed and free of the given keys over all depths below it."""
+    fixed, free, at = tree.fixed, tree.free, np.arange(len(tree.key))
+    for step in range(steps):
+        shorter = (tree.key >> 16 << 8) | (tree.key & 255)
+        key, up = np.unique(shorter, return_inverse=True)
+        add = lambda v: np.bincount(up, v, len(key))
+        tree = _level(key, add(tree.n).astype(np.int64), np.stack([add(m) for m in tree.mixed]))
+        at = up[at]
+        fixed, free = tree.fixed[:, at] + tree.free[:, at] * fixed, tree.free[:, at] * free
+    return tree, fixed, free
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted (key, n) in runs that never part the contexts with the same nearest bytes."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        if sum(len(k) for k, _ in held) > KEYS_HELD // 4:
+            key, n = (np.concatenate(x) for x in zip(*held))
+            cut = int(np.searchsorted(key, key[-1] >> ROOT_SHIFT << ROOT_SHIFT))
+            if cut:
+                yield key[:cut], n[:cut]
+            held = [(key[cut:], n[cut:])]
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def byte_scores(counts: DataFrame) -> DataFrame:
+    """(key, p): log10 probability of each byte after its context, for all keys in ``counts``.
+
+    Contexts with the same two nearest bytes form a subtree that one task works out.  The
+    subtrees' roots, at most a few for each pair of bytes that occurs, are then mixed with
+    the shorter contexts, and each subtree takes its part from there.
+    """
+    parts = saved(counts.repartition(F.shiftright("key", ROOT_SHIFT)).sortWithinPartitions("key"))
+
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, n in _subtrees(batches):
+            top = _climb(_level(key, n, None), DEPTH - ROOT)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(top.key), pa.array(top.n), *map(pa.array, top.mixed)], names=["key", "n", *[f"m{k}" for k in range(8)]])
 
-    spelled = words.select("word", "n", F.explode(F.arrow_udf(spell, "array<long>")("word")).alias("key"))
-    return spelled.join(groups, "key").groupBy("word", "n").agg(F.sum("p").alias("p"))
+    table = parts.mapInArrow(roots, "key long, n long, " + ", ".join(f"m{k} double" for k in range(8))).toArrow().sort_by("key")
+    key, n, *mixed = (table[c].to_numpy() for c in table.column_names)
+    unmixed = Tree(key, n, np.stack(mixed), np.zeros((8, len(key))), np.ones((8, len(key))))
+    _, fixed, free = _climb(unmixed, ROOT)
+    shared = counts.sparkSession.sparkContext.broadcast((key, fixed, free))
 
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, above, part = shared.value
+        for key, n in _subtrees(batches):
+            chance = _climb(_level(key, n, None), DEPTH - ROOT)[1]
+            at = np.searchsorted(root, (key >> ROOT_SHIFT << 8) | (key & 255))
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.log10(above[:, at] + part[:, at] * chance).sum(0))], names=["key", "p"])
 
-def score_texts(docs: DataFrame, learn: Column, text: str = "text", common_words: int = COMMON_WORDS, shared_groups: int = SHARED_GROUPS) -> DataFrame:
+    return parts.mapInArrow(finish, "key long, p double")
+
+
+def spelled(text: str, scores: DataFrame, shared_keys: int = SHARED_KEYS) -> Column:
+    """(score, keys): log10 probability of each text by a table that every task holds.
+
+    If the table is too large for that, score is 0 and ``keys`` has what is to be joined with it.
+    """
+    small = scores.count() <= shared_keys
+    table = (scores if small else scores.limit(0)).toArrow().sort_by("key")
+    shared = scores.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["p"].to_numpy()))
+
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keys, p = shared.value
+        for column in batches:
+            out = []
+            for _, _, words in chunks(column, True):
+                begin, key = _choices(words)
+                score, left, times, ends = np.zeros(len(begin) - 1), key[:0], key[:0], np.zeros(len(begin), np.int32)
+                if small:
+                    by = np.argsort(key)  # neighbours in the table are found faster one after the other
+                    found = np.empty(len(key))
+                    found[by] = p[np.searchsorted(keys, key[by])]
+                    score = np.add.reduceat(found, begin[:-1])
+                else:
+                    owner = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+                    by = np.lexsort((key, owner))
+                    new = np.flatnonzero((np.diff(key[by], prepend=-1) != 0) | (np.diff(owner[by], prepend=-1) != 0))
+                    left, times = key[by][new], np.diff(np.append(new, len(key)))
+                    ends = np.searchsorted(owner[by][new], np.arange(len(begin))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(left), pa.array(times)], names=["key", "times"]))
+                out.append(pa.StructArray.from_arrays([pa.array(score), lists], names=["score", "keys"]))
+            yield pa.concat_arrays(out) if out else pa.array([], pa.struct([("score", pa.float64()), ("keys", pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int64())])))]))
+
+    return F.arrow_udf(look_up, "score double, keys array<struct<key: long, times: long>>")(F.col(text))
+
+
+def score_texts(docs: DataFrame, learn: Column, text: str = "text", common_words: int = COMMON_WORDS, shared_keys: int = SHARED_KEYS) -> DataFrame:
     """``docs`` without its text, with the log10 probability of each whole text.
 
     The model learns from the rows where ``learn`` is true.  Texts are lower-cased (A-Z) and
@@ -157,9 +255,9 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", common_words
     Repeated rows are scored, and learned from, as often as they occur.
     The new columns replace input columns of their names.
     """
-    words = saved(vocabulary(docs, text, learn))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    lexicon = saved(word_scores(words, saved(byte_groups(words)), shared_groups))
+    lexicon = saved(vocabulary(docs, text, learn))
+    total, distinct = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    scores = saved(byte_scores(byte_counts(docs, text, learn)))
     # Words from this count on are few enough for every task.
     sizes = lexicon.where("n > 0").groupBy(F.floor(F.log2("n")).alias("b")).count().collect()
     least, held = 64, 0
@@ -171,38 +269,41 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", common_words
     known = Words(*flat(common["word"]))
     ids = np.stack([known.hashes(0), known.hashes(1)], 1) if len(known) else np.zeros((0, 2), np.uint64)
     real = np.array([w != END for w in common["word"].to_pylist()], bool)
-    figures = np.stack([common["n"].to_numpy(), common["p"].to_numpy()], 1)[real] if len(real) else np.zeros((0, 2))
+    counts_of = common["n"].to_numpy()[real]
     by = np.argsort(ids[:, 0])
-    shared = docs.sparkSession.sparkContext.broadcast((ids[by], figures[by]))
+    shared = docs.sparkSession.sparkContext.broadcast((ids[by], counts_of[by]))
     rest = [c for c in docs.columns if c != text]
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids, figures = shared.value
+        ids, counts_of = shared.value
         for column in batches:
             out = []
-            for _, _, words in chunks(column, True, CHUNK_BYTES):
+            for _, _, words in chunks(column, True):
                 one, mine, which = _distinct(words)
                 at = np.minimum(np.searchsorted(ids[:, 0], mine[:, 0]), max(0, len(ids) - 1))
                 hit = (ids[at] == mine).all(1) if len(ids) else np.zeros(len(one), bool)
-                n, p = (np.where(hit, figures[at, k], 0) if len(ids) else np.zeros(len(one)) for k in (0, 1))
+                n = np.where(hit, counts_of[at], 0) if len(ids) else np.zeros(len(one))
                 counts = np.diff(words.first)
                 owner = np.repeat(np.arange(len(counts)), counts)
                 add = lambda v: np.bincount(owner, v[which], len(counts)) if len(which) else np.zeros(len(counts))
                 base = np.where(hit, np.log10((n + 1) / (total + distinct + 1)), 0)
                 odd = np.flatnonzero(~hit[which])
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(odd, words.first), pa.int32()), _strings(words, odd))
-                out.append(pa.StructArray.from_arrays([pa.array(counts), pa.array(add(hit.astype(float)).astype(np.int64)), pa.array(add(base)), pa.array(add(p)), lists],
-                                                      names=["words", "known", "base", "p", "rare"]))
+                out.append(pa.StructArray.from_arrays([pa.array(counts), pa.array(add(hit.astype(float)).astype(np.int64)), pa.array(add(base)), lists],
+                                                      names=["words", "known", "base", "rare"]))
             yield pa.concat_arrays(out)
 
-    seen = F.arrow_udf(read, "words long, known long, base double, p double, rare array<binary>")(F.col(text))
-    part = saved(docs.select(F.struct(*rest).alias("row"), seen.alias("_seen")).withColumn("_row", F.monotonically_increasing_id()))
+    seen = F.arrow_udf(read, "words long, known long, base double, rare array<binary>")(F.col(text))
+    part = saved(docs.select(F.struct(*rest).alias("row"), seen.alias("_seen"), spelled(text, scores, shared_keys).alias("_spelled"))
+                 .withColumn("_row", F.monotonically_increasing_id()))
     base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    figures_of = lexicon.select("word", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"), "p")
-    odd = part.select("_row", F.explode("_seen.rare").alias("word")).join(figures_of, "word").select("_row", "known", "base", "p")
-    end = figures_of.where(F.col("word") == F.lit(END)).select("known", "base", "p").first() or (0, 0.0, 0.0)
-    sums = odd.groupBy("_row").agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "p")])
-    plus = lambda c, e: F.col(f"_seen.{c}") + F.coalesce(f"_{c}", F.lit(0)) + F.lit(e)
+    figures_of = lexicon.select("word", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"))
+    odd = part.select("_row", F.explode("_seen.rare").alias("word")).join(figures_of, "word").select("_row", "known", "base", F.lit(0.0).alias("p"))
+    left = (part.select("_row", F.explode("_spelled.keys").alias("k")).join(scores, F.col("k.key") == F.col("key"))
+            .select("_row", F.lit(0).cast("long"), F.lit(0.0), F.col("k.times") * F.col("p")))
+    end = figures_of.where(F.col("word") == F.lit(END)).select("known", "base").first() or (0, 0.0)
+    sums = odd.union(left).groupBy("_row").agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "p")])
+    plus = lambda own, more: F.col(own) + F.coalesce(more, F.lit(0))
     return unwrapped(part.join(sums, "_row", "left"), rest, {
-        "n_tokens": F.col("_seen.words") + 1, "n_known": plus("known", end[0]), "train_tokens": F.lit(int(total)).cast("long"),
-        "base_score": plus("base", end[1]), "score": plus("p", end[2])})
+        "n_tokens": F.col("_seen.words") + 1, "n_known": plus("_seen.known", "_known") + F.lit(end[0]), "train_tokens": F.lit(int(total)).cast("long"),
+        "base_score": plus("_seen.base", "_base") + F.lit(end[1]), "score": plus("_spelled.score", "_p")})
