@@ -26,12 +26,14 @@ from dinegrid.llm.storage import saved
 from dinegrid.llm.wordhash import Words, chunks, flat, merged, ranges
 
 DEPTH = 5
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+#: Text that a task spells out at a time, at about 60 bytes of memory a byte.
+SPELLED_BYTES = 1 << 18
 #: Context bytes that tell subtrees apart, and how far they are to the left in a key.
 ROOT = 2
 ROOT_SHIFT = 8 * (DEPTH + 1 - ROOT)
 #: Contexts that a task holds before it passes them on.
-KEYS_HELD = 1 << 21
+KEYS_HELD = 1 << 20
 #: Words whose figures every task holds (about 24 bytes each); the others are joined.
 COMMON_WORDS = 1 << 19
 #: Contexts whose probabilities every task may hold (16 bytes each); a larger table is joined.
@@ -99,7 +101,7 @@ def byte_counts(docs: DataFrame, text: str, learn: Column) -> DataFrame:
         runs, held = [], 0
         for batch in batches:
             use = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, last, words in chunks(batch.column(0), True):
+            for first, last, words in chunks(batch.column(0), True, SPELLED_BYTES):
                 begin, key = _choices(words)
                 both = np.sort(2 * key + np.repeat(use[first:last], np.diff(begin)))
                 new = np.flatnonzero(np.diff(both >> 1, prepend=-1))
@@ -225,7 +227,7 @@ def spelled(text: str, scores: DataFrame, shared_keys: int = SHARED_KEYS) -> Col
         keys, p = shared.value
         for column in batches:
             out = []
-            for _, _, words in chunks(column, True):
+            for _, _, words in chunks(column, True, SPELLED_BYTES):
                 begin, key = _choices(words)
                 score, left, times, ends = np.zeros(len(begin) - 1), key[:0], key[:0], np.zeros(len(begin), np.int32)
                 if small:
@@ -278,7 +280,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", common_words
         ids, counts_of = shared.value
         for column in batches:
             out = []
-            for _, _, words in chunks(column, True):
+            for _, _, words in chunks(column, True, SPELLED_BYTES):
                 one, mine, which = _distinct(words)
                 at = np.minimum(np.searchsorted(ids[:, 0], mine[:, 0]), max(0, len(ids) - 1))
                 hit = (ids[at] == mine).all(1) if len(ids) else np.zeros(len(one), bool)
