@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinegrid.plans import accounts, discovery, estimates, faces, learning, networks, orders, places, replay, reports
+from dinegrid.plans import accounts, demand, discovery, estimates, faces, learning, networks, orders, places, replay, reports
 from dinegrid.session import checkpoint_root, fresh_dir
 from dinegrid.sources.results import input_version, stored_once
 from dinegrid.sources.tables import Tables
@@ -93,6 +93,21 @@ def zero_result_searches(spark, root):
     return discovery.zero_result_searches(t.searches, t.restaurant)
 
 
+def unmet_demand(spark, root):
+    t = Tables(spark, root)
+    return demand.unmet_demand(t.searches, t.restaurant)
+
+
+def menu_pairs(spark, root):
+    t = Tables(spark, root)
+    return demand.menu_pairs(t.order_detail, t.menu)
+
+
+def verified_ratings(spark, root):
+    t = Tables(spark, root)
+    return demand.verified_ratings(t.review, t.reservations)
+
+
 def json_export(spark, root):
     out = fresh_dir(spark, "json_export")
     docs = discovery.search_json(search_restaurants(spark, root))
