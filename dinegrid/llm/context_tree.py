@@ -33,7 +33,7 @@ SPELLED_BYTES = 1 << 18
 ROOT = 2
 ROOT_SHIFT = 8 * (DEPTH + 1 - ROOT)
 #: Contexts that a task holds before it passes them on.
-KEYS_HELD = 1 << 20
+KEYS_HELD = 1 << 19
 #: Words whose figures every task holds (about 24 bytes each); the others are joined.
 COMMON_WORDS = 1 << 19
 #: Contexts whose probabilities every task may hold (16 bytes each); a larger table is joined.
@@ -174,7 +174,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-        if sum(len(k) for k, _ in held) > KEYS_HELD // 4:
+        if sum(len(k) for k, _ in held) > KEYS_HELD // 8:
             key, n = (np.concatenate(x) for x in zip(*held))
             cut = int(np.searchsorted(key, key[-1] >> ROOT_SHIFT << ROOT_SHIFT))
             if cut:

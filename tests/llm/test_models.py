@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,17 @@ def test_next_bytes_have_probability_one(spark):
     assert len(p) == len(contexts) and all(x == pytest.approx(1, abs=1e-9) for x in p.values())
 
 
+def test_subtrees_stay_whole(monkeypatch):
+    """However the keys arrive, contexts with the same two nearest bytes come in one run."""
+    monkeypatch.setattr(context_tree, "KEYS_HELD", 80)
+    key = np.sort(np.random.default_rng(3).integers(0, 40, 500)) << context_tree.ROOT_SHIFT | np.arange(500)
+    batches = [pa.RecordBatch.from_arrays([pa.array(key[i:i + 7]), pa.array(key[i:i + 7] % 5)], names=["key", "n"]) for i in range(0, 500, 7)]
+    runs = list(context_tree._subtrees(iter(batches)))
+    roots = [set((k >> context_tree.ROOT_SHIFT).tolist()) for k, _ in runs]
+    assert len(runs) > 5 and sum(map(len, roots)) == len(set.union(*roots))
+    assert np.concatenate([k for k, _ in runs]).tolist() == key.tolist() and all((n == k % 5).all() for k, n in runs)
+
+
 def test_words_before_matter(spark):
     """Made-up texts in which each word decides the next one: the order is learned, not just the words."""
     pairs = ["red fox", "old oak", "big sea"]
