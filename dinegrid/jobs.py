@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinegrid.plans import accounts, demand, discovery, estimates, faces, learning, networks, orders, places, replay, reports
+from dinegrid.plans import accounts, conversion, demand, discovery, estimates, faces, forecast, identity, learning, networks, orders, places, replay, reports
 from dinegrid.session import checkpoint_root, fresh_dir
 from dinegrid.sources.results import input_version, stored_once
 from dinegrid.sources.tables import Tables
@@ -108,6 +108,27 @@ def verified_ratings(spark, root):
     return demand.verified_ratings(t.review, t.reservations)
 
 
+def _orders_after_search(t: Tables) -> DataFrame:
+    return conversion.accepted_orders(t.order_requests, t.search_orders)
+
+
+def _stored_answers(spark, root) -> DataFrame:
+    """Every search page, worked out once for these tables."""
+    out = _stored(spark, root, "search_pages", ["searches", "restaurant", "review"],
+                  lambda folder: search_restaurants(spark, root).select("requestId", "rank", "id", "cnt", "avg", "distance").write.parquet(f"{folder}/pages"))
+    return spark.read.parquet(f"{out}/pages")
+
+
+def search_conversion(spark, root):
+    t = Tables(spark, root)
+    return conversion.search_conversion(_stored_answers(spark, root), t.searches, _orders_after_search(t))
+
+
+def search_ranking(spark, root):
+    t = Tables(spark, root)
+    return conversion.search_ranking(_stored_answers(spark, root), t.searches, _orders_after_search(t))
+
+
 def json_export(spark, root):
     out = fresh_dir(spark, "json_export")
     docs = discovery.search_json(search_restaurants(spark, root))
@@ -288,6 +309,22 @@ def duplicate_listings(spark, root):
     return places.duplicate_listings(Tables(spark, root).restaurant)
 
 
+def listing_merge(spark, root):
+    """What each place holds once duplicate listings are one; the merged tables are stored beside it."""
+    t = Tables(spark, root)
+    names = ["restaurant", "review", "menu", "reservations"]
+
+    def write(folder: str) -> None:
+        merged = places.merged_ids(t.restaurant)
+        places.merged_listings(t.restaurant, merged).write.parquet(f"{folder}/restaurant")
+        for name in names[1:]:
+            places.repointed(getattr(t, name), merged).write.parquet(f"{folder}/{name}")
+        done = {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+        places.merge_report(merged=merged, **done).write.parquet(f"{folder}/places")
+
+    return spark.read.parquet(_stored(spark, root, "listing_merge", names, write) + "/places")
+
+
 def restaurant_chains(spark, root):
     return places.restaurant_chains(Tables(spark, root).restaurant)
 
@@ -337,6 +374,11 @@ def hash_passwords(spark, root):
     return accounts.hash_passwords(accounts.import_users(t.auth_requests, t.users), _secret(spark))
 
 
+def linked_accounts(spark, root):
+    t = Tables(spark, root)
+    return identity.linked_accounts(t.users, t.face, t.gallery)
+
+
 # ---------------------------------------------------------------- faces
 
 def photo_keys(spark, root):
@@ -468,6 +510,10 @@ def no_show_model(spark, root):
     return learning.no_show_model(t.reservations, t.restaurant, t.users)
 
 
+def booking_forecast(spark, root):
+    return forecast.booking_forecast(Tables(spark, root).reservations)
+
+
 def rating_prediction(spark, root):
     return learning.rating_prediction(Tables(spark, root).review)
 

@@ -49,3 +49,18 @@ s AS (SELECT r.*, CASE WHEN pre IS NOT NULL THEN pre
 SELECT requestId, status, CASE WHEN status = 'ok' THEN (SELECT max(id) FROM users) + requestId END AS userId,
   email, nickname, phone FROM s
 """
+
+LINKED_ACCOUNTS_SQL = r"""
+WITH RECURSIVE u AS (SELECT id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS mail,
+    regexp_replace(regexp_replace(phone, '[^0-9]', '', 'g'), '^82', '0') AS number FROM users),
+g AS (SELECT faceId, CAST(any_value(embedding) AS DOUBLE[]) AS e FROM gallery WHERE collectionId = 'guests-main' GROUP BY faceId),
+f AS (SELECT DISTINCT userId AS id, faceId, e FROM face JOIN g USING (faceId) JOIN users ON users.id = face.userId
+  WHERE list_dot_product(e, e) > 0),
+links AS (
+  SELECT a.id AS a, b.id AS b FROM u a JOIN u b ON a.id <> b.id AND a.mail = b.mail AND a.mail <> ''
+  UNION SELECT a.id, b.id FROM u a JOIN u b ON a.id <> b.id AND a.number = b.number AND a.number <> ''
+  UNION SELECT a.id, b.id FROM f a JOIN f b ON a.id <> b.id AND 100 * list_cosine_similarity(a.e, b.e) >= 95),
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b),
+person AS (SELECT a AS userId, min(b) AS personId FROM reach GROUP BY a)
+SELECT userId, personId, count(*) OVER (PARTITION BY personId) AS size FROM person
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dinegrid.functions.text import normalized_name
 from dinegrid.operators.graph import connected_components
 from dinegrid.operators.spatial import within_distance_pairs
+from dinegrid.plans.discovery import review_stats
 
 
 def restaurant_neighbors(restaurant: DataFrame, metres: float = 100.0) -> DataFrame:
@@ -48,6 +49,41 @@ def restaurant_chains(restaurant: DataFrame, metres: float = 1000.0) -> DataFram
     return comp.join(sizes, "component").select(F.col("v").alias("id"), F.col("component").alias("chainId"), "size")
 
 
+def merged_ids(restaurant: DataFrame) -> DataFrame:
+    """(restaurantId, keptId) for every listing that folds into another one of the same place.
+
+    Duplicate listings link, also through a third one; the smallest id of a place stays.
+    A position of (0, 0) means that it is unknown and proves nothing.
+    """
+    pairs = duplicate_listings(restaurant.where("latitude != 0 or longitude != 0"))
+    edges = pairs.select(F.col("id1").alias("src"), F.col("id2").alias("dst"))
+    places = connected_components(edges.select(F.col("src").alias("v")).union(edges.select("dst")), edges)
+    return places.where("v != component").select(F.col("v").alias("restaurantId"), F.col("component").alias("keptId"))
+
+
+def repointed(table: DataFrame, merged: DataFrame) -> DataFrame:
+    """``table`` with the kept listing's id wherever ``restaurantId`` names a merged one; all rows stay."""
+    kept = F.coalesce("keptId", "restaurantId").alias("restaurantId")
+    return table.join(merged, "restaurantId", "left").select(*[kept if c == "restaurantId" else c for c in table.columns])
+
+
+def merged_listings(restaurant: DataFrame, merged: DataFrame) -> DataFrame:
+    """``restaurant`` without the listings that fold into another one."""
+    return restaurant.join(merged, F.col("id") == merged["restaurantId"], "left_anti")
+
+
+def merge_report(restaurant: DataFrame, merged: DataFrame, review: DataFrame, menu: DataFrame, reservations: DataFrame) -> DataFrame:
+    """(id, mergedIds, cnt, avg, menuItems, reservations): one row per place of the merged tables."""
+    gone = merged.groupBy(F.col("keptId").alias("id")).agg(F.array_sort(F.collect_list("restaurantId")).alias("mergedIds"))
+    count = lambda table, name: table.groupBy(F.col("restaurantId").alias("id")).agg(F.count(F.lit(1)).alias(name))
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (restaurant.select("id").join(gone, "id", "left")
+            .join(review_stats(review).withColumnRenamed("restaurantId", "id"), "id", "left")
+            .join(count(menu, "menuItems"), "id", "left").join(count(reservations, "reservations"), "id", "left")
+            .select("id", F.coalesce("mergedIds", F.array().cast("array<bigint>")).alias("mergedIds"), zero("cnt"),
+                    F.coalesce("avg", F.lit(0.0)).alias("avg"), zero("menuItems"), zero("reservations")))
+
+
 def restaurant_geo_clusters(restaurant: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     """Service zones: k-means (k-means|| start, distributed Lloyd rounds) on unit-sphere
     coordinates of listings with plausible coordinates; (id, zone, centreLat, centreLng)."""

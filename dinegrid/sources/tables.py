@@ -35,7 +35,9 @@ SCHEMAS: dict[str, str] = {
                      "restaurantId BIGINT, contentType STRING, embedding ARRAY<FLOAT>",
 }
 
+# The tables that a snapshot takes.  Orders placed from a search page are logged apart from them.
 TABLES = tuple(SCHEMAS)
+SCHEMAS["search_orders"] = SCHEMAS["order_requests"]
 
 
 def schema_of(name: str) -> StructType:
