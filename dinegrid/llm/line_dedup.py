@@ -46,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     homes = firsts.select("set", "first.id", "first.hash")
 
     # The line with the most copies leads its lists: edited versions mostly match it.
-    listed = saved(set_index.lists(distinct, -F.col("copies")))
+    listed = written(set_index.lists(distinct, -F.col("copies")))
     near = may_match(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent)
     pairs = (listed.where((F.col("set") != F.col("lead.set")) & near)
              .select(F.col("lead.set").alias("a"), F.col("set").alias("b"), F.col("lead.n").alias("n1"), F.col("n").alias("n2")).distinct())

@@ -39,7 +39,7 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     distinct = written(index.groupBy("set").agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
     homes, sketches = distinct.select("set", F.col("low").alias("doc_id")), distinct.select("set", "sketch")
     # The smallest set of each list leads it.
-    listed = saved(set_index.lists(distinct, F.col("n")))
+    listed = written(set_index.lists(distinct, F.col("n")))
 
     first = (listed.where((F.col("set") != F.col("lead.set")) & may_match(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent))
              .select(F.col("lead.set").alias("a"), F.col("set").alias("b"), F.col("lead.n").alias("n1"), F.col("n").alias("n2")).distinct())
@@ -59,7 +59,7 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rest = (rest.withColumn("_a", F.col("lead.set")).join(known, ["_a", "set"], "left")
             .where(F.col("set") != F.col("_a"))
             .select("member", "set", "n", "place", "component", F.coalesce("common", F.least("n", F.col("lead.n"))).alias("shared"), F.coalesce("common", F.lit(0)).alias("sure"), F.col("lead.n").alias("lead_n")))
-    rest = saved(rest.join(sketches, "set"))
+    rest = written(rest.join(sketches, "set"))
     x, y = rest.alias("x"), rest.alias("y")
     c = lambda name: F.col(name)
     # Members of y outside the leader may all be in x, no more.
