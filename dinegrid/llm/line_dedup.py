@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dinegrid.llm import set_index
 from dinegrid.llm.columns import field, unwrapped, wrapped
 from dinegrid.llm.set_index import Kind, may_match
-from dinegrid.llm.storage import saved, written
+from dinegrid.llm.storage import saved, tidied, written
 
 
 def _later(compared: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -27,18 +27,9 @@ def _later(compared: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     return placed.select(F.when(F.col("_a") < F.col("_b"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with ``kept_text``, ``n_lines`` and ``n_removed_lines``.
-
-    A line goes if an earlier line has a Jaccard similarity of at least ``percent`` / 100
-    by ``width``-word shingles (a shorter line is one shingle).  Lines are ordered by
-    document id and place; null ids come last.  Blank lines stay.  A null text stays null and
-    has no lines.  Rows equal in id and text are one document: all keep the same lines.
-    The new columns replace input columns of their names.
-    """
-    kind = Kind(width, True, False, percent, 1)
-    keyed = wrapped(docs).withColumns({"doc": F.struct(field(doc_id).isNull().alias("last"), field(doc_id).alias("id")), "hash": F.xxhash64(field(text))})
-    rows = keyed.select("doc.id", "hash", field(text).alias("text"))
+def _repeats(rows: DataFrame, kind: Kind) -> DataFrame:
+    """(doc, hash, gone): the numbers of each document's lines that an earlier line repeats."""
+    percent = kind.percent
     place = F.struct(F.col("id").isNull().alias("last"), "id", "hash", "line")
     index = written(set_index.index_sets(rows, ["id", "hash"], "text", kind).select(place.alias("at"), "n", F.struct("id1", "id2").alias("set"), "prefix", "sketch"))
     distinct = written(index.groupBy("set").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
@@ -66,9 +57,24 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     late = late.union(similar(pairs)).select("set", F.lit(True).alias("late"))
 
     doubtful = firsts.join(late, "set", "left").where("late or copies > 1")
-    gone = (index.select("set", "at").join(doubtful, "set").where(F.coalesce("late", F.lit(False)) | (F.col("at") != F.col("first")))
+    return (index.select("set", "at").join(doubtful, "set").where(F.coalesce("late", F.lit(False)) | (F.col("at") != F.col("first")))
             .groupBy(F.struct("at.last", "at.id").alias("doc"), F.col("at.hash").alias("hash")).agg(F.collect_set("at.line").alias("gone")))
 
+
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with ``kept_text``, ``n_lines`` and ``n_removed_lines``.
+
+    A line goes if an earlier line has a Jaccard similarity of at least ``percent`` / 100
+    by ``width``-word shingles (a shorter line is one shingle).  Lines are ordered by
+    document id and place; null ids come last.  Blank lines stay.  A null text stays null and
+    has no lines.  Rows equal in id and text are one document: all keep the same lines.
+    The new columns replace input columns of their names.
+    """
+    kind = Kind(width, True, False, percent, 1)
+    keyed = wrapped(docs).withColumns({"doc": F.struct(field(doc_id).isNull().alias("last"), field(doc_id).alias("id")), "hash": F.xxhash64(field(text))})
+    rows = keyed.select("doc.id", "hash", field(text).alias("text"))
+    gone = tidied(lambda: _repeats(rows, kind))
+
     def drop(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, removed in batches:
             kept, total, less = [], [], []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dinegrid.llm import set_index
 from dinegrid.llm.set_index import Kind, may_match
-from dinegrid.llm.storage import saved, written
+from dinegrid.llm.storage import saved, tidied, written
 from dinegrid.operators.graph import connected_components
 
 
@@ -33,8 +33,12 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     with equal sets always link.  ``links`` is the number of other rows that a row links
     with; without ``count_links`` it is left out, which saves comparing within components.
     """
-    kind = Kind(width, False, True, percent, 4)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return tidied(lambda: _linked(rows, Kind(width, False, True, percent, 4), count_links))
+
+
+def _linked(rows: DataFrame, kind: Kind, count_links: bool) -> DataFrame:
+    percent = kind.percent
     index = written(set_index.index_sets(rows, ["doc_id"], "text", kind).withColumn("set", F.struct("id1", "id2")).drop("line", "id1", "id2"))
     distinct = written(index.groupBy("set").agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
     homes, sketches = distinct.select("set", F.col("low").alias("doc_id")), distinct.select("set", "sketch")
