@@ -1,46 +1,63 @@
 """Exact cosine-similarity joins between embedding tables, in blocks.
 
-Both sides are hashed into blocks of at most about ``block_rows`` rows.  Every pair of
-(left block, right block) meets in one cogroup, where NumPy scores the two blocks with
-one matrix product and only the rows that pass the threshold leave the task.  The
-number of blocks is derived from the row counts, so block memory stays fixed however
-large the tables grow, and shuffle volume is rows x (blocks on the other side) rather
-than rows x rows.
+Both sides are hashed into blocks, and every pair of (left block, right block) meets in
+one task.  A block is copied once for each block of the other side, so blocks are large:
+copies then stay few however large the tables grow.  A task never holds the products of
+two whole blocks.  It goes through them in tiles and bounds each similarity from the first
+half of the vectors and the length of the rest; only pairs that this leaves open are
+scored in full, in double precision.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-BLOCK_ROWS = 4096
+#: Most rows of a block, at about 1 KB of a task's memory each.
+BLOCK_ROWS = 1 << 17
+#: Blocks that a table is dealt over for the sake of many tasks, if each gets SPREAD_ROWS.
+SPREAD, SPREAD_ROWS = 8, 4096
+#: Rows of a tile on either side, and pairs scored in full at a time.
+TILE_LEFT, TILE_RIGHT, SCORED = 512, 4096, 1 << 15
 
 
 def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
+    return max(1, math.ceil(n / block_rows), min(SPREAD, math.ceil(n / SPREAD_ROWS)))
 
 
-def _unit(mat: np.ndarray) -> np.ndarray:
+def _unit(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows of length 1; zero vectors stay zero."""
+    flat = pa.concat_arrays([c.flatten() for c in vectors.chunks]).to_numpy(zero_copy_only=False)
+    mat = flat.reshape(len(vectors), -1).astype(np.float64)
     norms = np.linalg.norm(mat, axis=1)
-    out = np.zeros_like(mat)
-    nz = norms > 0
-    out[nz] = mat[nz] / norms[nz, None]
-    return out
+    return np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
 
 
-def _empty(**dtypes: str) -> pd.DataFrame:
-    return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in dtypes.items()})
+def _bounds(unit: np.ndarray) -> np.ndarray:
+    """Half of each vector and the length of the rest: their products are no less than those of the vectors."""
+    half = (unit.shape[1] + 1) // 2
+    return np.hstack([unit[:, :half], np.linalg.norm(unit[:, half:], axis=1)[:, None]]).astype(np.float32)
 
 
-def _matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series])
+def _similar(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row of a, row of b, similarity) of all pairs at or above the threshold, some at a time."""
+    most_a, most_b = _bounds(a), _bounds(b)
+    least = np.float32(threshold / 100 - 1e-5)  # single precision is closer than that
+    for i in range(0, len(a), TILE_LEFT):
+        for j in range(0, len(b), TILE_RIGHT):
+            open_ = np.flatnonzero(most_a[i:i + TILE_LEFT] @ most_b[j:j + TILE_RIGHT].T >= least)
+            width = min(TILE_RIGHT, len(b) - j)
+            for k in range(0, len(open_), SCORED):
+                x, y = np.divmod(open_[k:k + SCORED], width)
+                x, y = x + i, y + j
+                value = 100.0 * np.einsum("ij,ij->i", a[x], b[y])
+                hit = value >= threshold
+                yield x[hit], y[hit], value[hit]
 
 
 def best_matches(probes: DataFrame, gallery: DataFrame, *, probe_id: str, entry_id: str,
@@ -63,28 +80,26 @@ def best_matches(probes: DataFrame, gallery: DataFrame, *, probe_id: str, entry_
     g = (gallery.select(F.col(entry_id).alias("eid"), F.col("embedding").alias("emb"), since.cast("long").alias("since"), until.cast("long").alias("until"))
          .withColumn("gb", F.pmod(F.xxhash64("eid"), F.lit(ng)))
          .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(np_ - 1)))))
-    schema = StructType([StructField("pid", LongType()), StructField("eid", StringType()),
-                         StructField("similarity", DoubleType())])
-
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            return _empty(pid="int64", eid="object", similarity="float64")
-        a, b = _unit(_matrix(left["emb"])), _unit(_matrix(right["emb"]))
-        sims = 100.0 * (a @ b.T)
-        when = left["at"].to_numpy()[:, None]
-        sims[(when <= right["since"].to_numpy()) | (when >= right["until"].to_numpy())] = -np.inf
-        eids = right["eid"].to_numpy()
-        order = np.argsort(eids, kind="stable")
-        sims, eids = sims[:, order], eids[order]
-        best = np.argmax(sims, axis=1)  # first maximum = smallest id among ties
-        val = sims[np.arange(len(best)), best]
-        keep = val >= threshold
-        return pd.DataFrame({"pid": pd.Series(left["pid"].to_numpy()[keep], dtype="int64"),
-                             "eid": pd.Series(eids[best][keep], dtype=object),
-                             "similarity": pd.Series(val[keep], dtype="float64")})
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        best, which = np.full(len(left), -np.inf), np.zeros(len(left), np.int64)
+        if len(left) and len(right):
+            right = right.sort_by("eid")  # the first of equals has the smallest id
+            when, since, until = left["at"].to_numpy(), right["since"].to_numpy(), right["until"].to_numpy()
+            for x, y, value in _similar(_unit(left["emb"]), _unit(right["emb"]), threshold):
+                valid = (when[x] > since[y]) & (when[x] < until[y])
+                x, y, value = x[valid], y[valid], value[valid]
+                order = np.lexsort((y, -value, x))
+                x, y, value = x[order], y[order], value[order]
+                first = np.diff(x, prepend=-1) != 0
+                x, y, value = x[first], y[first], value[first]
+                better = (value > best[x]) | ((value == best[x]) & (y < which[x]))
+                best[x[better]], which[x[better]] = value[better], y[better]
+        found = np.flatnonzero(best > -np.inf)
+        eids = right["eid"].combine_chunks().take(pa.array(which[found])) if len(found) else pa.array([], pa.string())
+        return pa.table({"pid": left["pid"].combine_chunks().take(pa.array(found)) if len(found) else pa.array([], pa.int64()), "eid": eids, "similarity": best[found]})
 
     per_block = (p.groupBy("pb", "gb").cogroup(g.groupBy("pb", "gb"))
-                 .applyInPandas(score, schema))
+                 .applyInArrow(score, "pid long, eid string, similarity double"))
     # One winner per probe: the highest similarity, ties to the smaller entry id.
     top = per_block.groupBy("pid").agg(
         F.min_by(F.struct("eid", "similarity"), F.struct(-F.col("similarity"), F.col("eid"))).alias("_w"))
@@ -107,7 +122,7 @@ def similar_pairs(entries: DataFrame, *, entry_id: str, threshold: float, group:
     e = entries if group else entries.withColumn(grp, F.lit(""))
     e = e.select(F.col(grp), F.col(entry_id).alias("eid"), F.col("embedding").alias("emb"))
     sizes = e.groupBy(grp).agg(F.count(F.lit(1)).alias("_n"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("long")
+    nb = F.greatest(F.ceil(F.col("_n") / F.lit(block_rows)), F.least(F.lit(SPREAD), F.ceil(F.col("_n") / F.lit(SPREAD_ROWS)))).cast("long")
     e = e.join(sizes.select(grp, nb.alias("_nb")), grp)
     e = e.withColumn("_b", F.pmod(F.xxhash64("eid"), F.col("_nb")))
     left = (e.withColumn("_j", F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1)))
@@ -116,24 +131,20 @@ def similar_pairs(entries: DataFrame, *, entry_id: str, threshold: float, group:
     right = (e.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_b"))))
              .select(F.col(grp).alias(grp), F.col("_i").alias("b1"), F.col("_b").alias("b2"),
                      F.col("eid").alias("eid"), F.col("emb").alias("emb")))
-    schema = StructType([StructField("grp", StringType()), StructField("id1", StringType()),
-                         StructField("id2", StringType()), StructField("similarity", DoubleType())])
-
-    def score(lf: pd.DataFrame, rt: pd.DataFrame) -> pd.DataFrame:
-        if len(lf) == 0 or len(rt) == 0:
-            return _empty(grp="object", id1="object", id2="object", similarity="float64")
-        a, b = _unit(_matrix(lf["emb"])), _unit(_matrix(rt["emb"]))
-        sims = 100.0 * (a @ b.T)
-        li, ri = np.nonzero(sims >= threshold)
-        ids_l, ids_r = lf["eid"].to_numpy()[li], rt["eid"].to_numpy()[ri]
-        keep = ids_l < ids_r if lf["b1"].iloc[0] == lf["b2"].iloc[0] else ids_l != ids_r
-        lo = np.where(ids_l < ids_r, ids_l, ids_r)[keep]
-        hi = np.where(ids_l < ids_r, ids_r, ids_l)[keep]
-        g = str(lf[grp].iloc[0])
-        return pd.DataFrame({"grp": pd.Series([g] * len(lo), dtype=object), "id1": pd.Series(lo, dtype=object),
-                             "id2": pd.Series(hi, dtype=object),
-                             "similarity": pd.Series(sims[li, ri][keep], dtype="float64")})
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = []
+        if len(left) and len(right):
+            one = left["b1"][0] == left["b2"][0]
+            ids_l, ids_r = (t["eid"].to_numpy() for t in (left, right))
+            for x, y, value in _similar(_unit(left["emb"]), _unit(right["emb"]), threshold):
+                lo, hi = ids_l[x], ids_r[y]
+                keep = lo < hi if one else lo != hi
+                lo, hi, value = lo[keep], hi[keep], value[keep]
+                found.append(pa.table({"grp": pa.array([str(left[grp][0])] * len(lo), pa.string()), "id1": pa.array(np.where(lo < hi, lo, hi), pa.string()),
+                                       "id2": pa.array(np.where(lo < hi, hi, lo), pa.string()), "similarity": value}))
+        none = pa.table({"grp": pa.array([], pa.string()), "id1": pa.array([], pa.string()), "id2": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
+        return pa.concat_tables([none, *found])
 
     pairs = (left.groupBy(grp, "b1", "b2").cogroup(right.groupBy(grp, "b1", "b2"))
-             .applyInPandas(score, schema))
+             .applyInArrow(score, "grp string, id1 string, id2 string, similarity double"))
     return pairs.withColumnRenamed("grp", grp) if group else pairs.drop("grp")

@@ -126,3 +126,23 @@ def test_photo_upsert_replaces_same_key(spark):
     got = sorted(tuple(r) for r in f.photo_upsert(old, new).collect())
     assert got == [("face/user_1.jpg", "image/jpeg", 1), ("face/user_2.jpg", "image/heic", 2),
                    ("face/user_3.jpg", "image/jpeg", 3)]
+
+
+def test_copies_of_a_row_stay_few():
+    from dinegrid.operators.similarity import BLOCK_ROWS, _blocks
+    assert _blocks(500_000, BLOCK_ROWS) <= 8 and _blocks(3_000_000, BLOCK_ROWS) <= 32
+
+
+def test_pairs_over_many_tiles(spark, monkeypatch):
+    import numpy as np
+    from dinegrid.operators import similarity
+    r = np.random.default_rng(5)
+    base = r.standard_normal((40, 9))
+    rows = np.vstack([base, base * 3, base + 0.1 * r.standard_normal((40, 9)), np.zeros((1, 9))]).astype(np.float32)
+    df = spark.createDataFrame([(f"f{i:03d}", v.tolist()) for i, v in enumerate(rows)], "faceId string, embedding array<float>")
+    unit = rows.astype(float) / np.maximum(np.linalg.norm(rows.astype(float), axis=1), 1e-30)[:, None]
+    sims = 100 * unit @ unit.T
+    found = {(x, y) for x, y, _ in (p for x, y, v in similarity._similar(unit, unit, 95.0) for p in zip(x.tolist(), y.tolist(), v))}
+    assert found == set(zip(*(i.tolist() for i in np.nonzero(sims >= 95))))
+    got = {(p.id1, p.id2) for p in similarity.similar_pairs(df, entry_id="faceId", threshold=95.0, block_rows=30).collect()}
+    assert got == {(f"f{i:03d}", f"f{j:03d}") for i, j in found if i < j} and len(got) > 40
