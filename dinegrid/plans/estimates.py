@@ -26,6 +26,9 @@ QUANTILE_ACCURACY = 10000
 LSH_BITS = 16
 LSH_BANDS = 31
 LSH_SEED = 20240101
+# Bits of all bands in which two faces may differ: at similarity 95 they differ in 50 of 496,
+# with a deviation of 7, and unlike faces in about half.
+LSH_APART = 110
 
 
 def search_reach_approx(searches: DataFrame) -> DataFrame:
@@ -71,9 +74,17 @@ def checkin_match_approx(face_requests: DataFrame, gallery: DataFrame, threshold
                                   & F.col("embedding").isNotNull()).dropDuplicates(["requestId"]))
     main = gallery.where(F.col("collectionId") == "guests-main").dropDuplicates(["faceId"])
     keys = _band_keys()
-    pk = probes.select("requestId", F.col("embedding").alias("pe"), F.explode(keys("embedding")).alias("_k"))
-    gk = main.select("faceId", F.col("embedding").alias("ge"), F.explode(keys("embedding")).alias("_k"))
-    cand = pk.join(gk, "_k").select("requestId", "faceId", "pe", "ge").dropDuplicates(["requestId", "faceId"])
+    # A row of each band carries the codes of all bands, 2 bytes each.  They rule out most pairs
+    # that share a band by chance, so embeddings are joined to likely matches only.
+    short = lambda codes: F.transform(codes, lambda k: (k.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("short"))
+    banded = lambda df, key, name: (df.select(key, keys("embedding").alias("_codes"))
+                                    .select(key, short(F.col("_codes")).alias(name), F.explode("_codes").alias("_k")))
+    apart = F.aggregate(F.zip_with("_p", "_g", lambda a, b: F.bit_count(a.cast("int").bitwiseXOR(b.cast("int")).bitwiseAND(F.lit(0xFFFF)))),
+                        F.lit(0), lambda acc, x: acc + x)
+    cand = (banded(probes, "requestId", "_p").join(banded(main, "faceId", "_g"), "_k").where(apart <= LSH_APART)
+            .select("requestId", "faceId").distinct()
+            .join(probes.select("requestId", F.col("embedding").alias("pe")), "requestId")
+            .join(main.select("faceId", F.col("embedding").alias("ge")), "faceId"))
     dot = F.aggregate(F.zip_with("pe", "ge", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0),
                       lambda acc, x: acc + x)
     norm_p = F.sqrt(F.aggregate("pe", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
