@@ -101,3 +101,16 @@ def test_lines(docs):
 def test_empty_tables(corpus):
     none = corpus.where("doc_id < 0")
     assert [f(none).count() for f in (remove_repeats, remove_repeated_lines, link_documents)] == [0, 0, 0]
+
+
+def test_profiles_tell_far_documents_apart(spark):
+    from pyspark.sql import functions as F
+
+    from dinegrid.llm import set_index
+    prose = [f"w{i}" for i in range(900)]
+    texts = [" ".join(prose), " ".join(prose[:880]), " ".join(prose[:450] + [f"v{i}" for i in range(1100)]), " ".join(f"u{i}" for i in range(1000))]
+    kind = set_index.Kind(3, False, True, 90, 4)
+    sets = set_index.index_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"], "text", kind).select(F.col("doc_id").alias("set"), "n", "profile").cache()
+    side = lambda k, n: sets.select(F.col("set").alias(k), F.col("n").alias(n))
+    pairs = side("a", "n1").join(side("b", "n2"), F.col("a") < F.col("b"))
+    assert [(p.a, p.b) for p in set_index.near_pairs(pairs, sets, kind).collect()] == [(0, 1)]
