@@ -2,10 +2,10 @@
 
 Both sides are hashed into blocks, and every pair of (left block, right block) meets in
 one task.  A block is copied once for each block of the other side, so blocks are large:
-copies then stay few however large the tables grow.  A task never holds the products of
-two whole blocks.  It goes through them in tiles and bounds each similarity from the first
-half of the vectors and the length of the rest; only pairs that this leaves open are
-scored in full, in double precision.
+copies then stay few however large the tables grow.  A task holds its blocks as they
+arrive, in single precision, and never the products of two whole blocks.  It goes through
+them in tiles and bounds each similarity from the first half of the vectors and the length
+of the rest; only pairs that this leaves open are scored in full, in double precision.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most rows of a block, at about 1 KB of a task's memory each.
-BLOCK_ROWS = 1 << 17
+#: Most rows of a block, at about 0.7 KB of a task's memory each.
+BLOCK_ROWS = 1 << 19
 #: Blocks that a table is dealt over for the sake of many tasks, if each gets SPREAD_ROWS.
-SPREAD, SPREAD_ROWS = 8, 4096
+SPREAD, SPREAD_ROWS = 8, 2048
 #: Rows of a tile on either side, and pairs scored in full at a time.
 TILE_LEFT, TILE_RIGHT, SCORED = 512, 4096, 1 << 15
 
@@ -30,32 +30,42 @@ def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows), min(SPREAD, math.ceil(n / SPREAD_ROWS)))
 
 
-def _unit(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows of length 1; zero vectors stay zero."""
+def _rows(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows of one matrix, in their own precision."""
     flat = pa.concat_arrays([c.flatten() for c in vectors.chunks]).to_numpy(zero_copy_only=False)
-    mat = flat.reshape(len(vectors), -1).astype(np.float64)
+    return flat.reshape(len(vectors), -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """The rows in double precision at length 1; zero vectors stay zero."""
+    mat = rows.astype(np.float64)
     norms = np.linalg.norm(mat, axis=1)
     return np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
 
 
-def _bounds(unit: np.ndarray) -> np.ndarray:
-    """Half of each vector and the length of the rest: their products are no less than those of the vectors."""
-    half = (unit.shape[1] + 1) // 2
-    return np.hstack([unit[:, :half], np.linalg.norm(unit[:, half:], axis=1)[:, None]]).astype(np.float32)
+def _bounds(rows: np.ndarray) -> np.ndarray:
+    """Half of each unit vector and the length of the rest: their products are no less than those of the vectors."""
+    half = (rows.shape[1] + 1) // 2
+    out = np.empty((len(rows), half + 1), np.float32)
+    for i in range(0, len(rows), TILE_RIGHT):
+        unit = _unit(rows[i:i + TILE_RIGHT])
+        out[i:i + TILE_RIGHT, :half], out[i:i + TILE_RIGHT, half] = unit[:, :half], np.linalg.norm(unit[:, half:], axis=1)
+    return out
 
 
 def _similar(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(row of a, row of b, similarity) of all pairs at or above the threshold, some at a time."""
-    most_a, most_b = _bounds(a), _bounds(b)
+    most_b = _bounds(b)
     least = np.float32(threshold / 100 - 1e-5)  # single precision is closer than that
     for i in range(0, len(a), TILE_LEFT):
+        most_a = _bounds(a[i:i + TILE_LEFT])
         for j in range(0, len(b), TILE_RIGHT):
-            open_ = np.flatnonzero(most_a[i:i + TILE_LEFT] @ most_b[j:j + TILE_RIGHT].T >= least)
+            open_ = np.flatnonzero(most_a @ most_b[j:j + TILE_RIGHT].T >= least)
             width = min(TILE_RIGHT, len(b) - j)
             for k in range(0, len(open_), SCORED):
                 x, y = np.divmod(open_[k:k + SCORED], width)
                 x, y = x + i, y + j
-                value = 100.0 * np.einsum("ij,ij->i", a[x], b[y])
+                value = 100.0 * np.einsum("ij,ij->i", _unit(a[x]), _unit(b[y]))
                 hit = value >= threshold
                 yield x[hit], y[hit], value[hit]
 
@@ -85,7 +95,7 @@ def best_matches(probes: DataFrame, gallery: DataFrame, *, probe_id: str, entry_
         if len(left) and len(right):
             right = right.sort_by("eid")  # the first of equals has the smallest id
             when, since, until = left["at"].to_numpy(), right["since"].to_numpy(), right["until"].to_numpy()
-            for x, y, value in _similar(_unit(left["emb"]), _unit(right["emb"]), threshold):
+            for x, y, value in _similar(_rows(left["emb"]), _rows(right["emb"]), threshold):
                 valid = (when[x] > since[y]) & (when[x] < until[y])
                 x, y, value = x[valid], y[valid], value[valid]
                 order = np.lexsort((y, -value, x))
@@ -136,7 +146,7 @@ def similar_pairs(entries: DataFrame, *, entry_id: str, threshold: float, group:
         if len(left) and len(right):
             one = left["b1"][0] == left["b2"][0]
             ids_l, ids_r = (t["eid"].to_numpy() for t in (left, right))
-            for x, y, value in _similar(_unit(left["emb"]), _unit(right["emb"]), threshold):
+            for x, y, value in _similar(_rows(left["emb"]), _rows(right["emb"]), threshold):
                 lo, hi = ids_l[x], ids_r[y]
                 keep = lo < hi if one else lo != hi
                 lo, hi, value = lo[keep], hi[keep], value[keep]

@@ -133,6 +133,11 @@ def test_copies_of_a_row_stay_few():
     assert _blocks(500_000, BLOCK_ROWS) <= 8 and _blocks(3_000_000, BLOCK_ROWS) <= 32
 
 
+def test_copies_of_an_embedding_do_not_grow_with_millions_of_faces():
+    from dinegrid.operators.similarity import BLOCK_ROWS, _blocks
+    assert _blocks(20_000, BLOCK_ROWS) == _blocks(500_000, BLOCK_ROWS) == _blocks(3_000_000, BLOCK_ROWS)
+
+
 def test_pairs_over_many_tiles(spark, monkeypatch):
     import numpy as np
     from dinegrid.operators import similarity
