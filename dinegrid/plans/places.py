@@ -7,13 +7,17 @@ of the equi-join key where the rule needs equal names.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinegrid.functions.geo import chord_of_metres, unit_xyz
 from dinegrid.functions.text import normalized_name
 from dinegrid.operators.graph import connected_components
 from dinegrid.operators.spatial import within_distance_pairs
 from dinegrid.plans.discovery import review_stats
+from dinegrid.session import checkpoint_root
 
 
 def restaurant_neighbors(restaurant: DataFrame, metres: float = 100.0) -> DataFrame:
@@ -37,12 +41,29 @@ def duplicate_listings(restaurant: DataFrame, metres: float = 50.0) -> DataFrame
         F.col("id").alias("id1"), "id2", F.col("_name").alias("name"), "distance")
 
 
+def chain_links(restaurant: DataFrame, metres: float) -> DataFrame:
+    """(src, dst): links that join the same equal-name listings within ``metres`` into chains as all pairs would.
+
+    Listings of one name in one small cell are all near enough to each other, so each is
+    linked to the first of them, and this one alone stands for them in links to other cells.
+    A busy district then adds links by its listings and cells, not by its pairs.
+    """
+    # The metre less covers distances that are rounded to whole metres.
+    edge = chord_of_metres(max(metres - 1.0, 1e-3)) / math.sqrt(3.0)
+    cell = [F.floor(c / F.lit(edge)).alias(f"_{i}") for i, c in enumerate(unit_xyz("latitude", "longitude"))]
+    r = _named(restaurant).where("latitude is not null and longitude is not null and _name is not null").select("*", *cell)
+    home = ["_name", "_0", "_1", "_2"]
+    r = r.join(r.groupBy(*home).agg(F.min("id").alias("_first")), home)
+    pairs = within_distance_pairs(r, r.select(F.col("_first").alias("_first2"), "_name", "latitude", "longitude"),
+                                  metres, left_id="_first", right_id="_first2", keys=("_name",))
+    across = pairs.where(F.col("_first") < F.col("_first2")).select(F.col("_first").alias("src"), F.col("_first2").alias("dst")).distinct()
+    return across.unionByName(r.where(F.col("_first") != F.col("id")).select(F.col("_first").alias("src"), F.col("id").alias("dst")))
+
+
 def restaurant_chains(restaurant: DataFrame, metres: float = 1000.0) -> DataFrame:
     """Chains: connected components (>= 2 members) of equal-name listings within ``metres``."""
-    r = _named(restaurant)
-    pairs = within_distance_pairs(r, r.select(F.col("id").alias("id2"), "_name", "latitude", "longitude"),
-                                  metres, left_id="id", right_id="id2", keys=("_name",))
-    edges = pairs.where(F.col("id") < F.col("id2")).select(F.col("id").alias("src"), F.col("id2").alias("dst"))
+    checkpoint_root(restaurant.sparkSession)
+    edges = chain_links(restaurant, metres).checkpoint(eager=True)
     members = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))).distinct()
     comp = connected_components(members, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -90,7 +111,6 @@ def restaurant_geo_clusters(restaurant: DataFrame, k: int = 12, seed: int = 7) -
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    from dinegrid.functions.geo import unit_xyz
     ok = (restaurant.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                            & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
                            & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))))

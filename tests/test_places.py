@@ -45,6 +45,21 @@ def test_chains_match_union_find(spark, root):
     assert got == want
 
 
+def test_chain_links_do_not_grow_with_pairs(spark):
+    import random
+    rnd = random.Random(3)
+    spots = [(37.5 + rnd.random() * 0.03, 127.0 + rnd.random() * 0.03) for _ in range(40)]
+    spots += [(35.1 + rnd.random() * 0.001, 129.0 + rnd.random() * 0.001) for _ in range(300)]
+    rows = [(i, f" Noodle  {'Bar' if i % 2 else 'House'}", lat, lng) for i, (lat, lng) in enumerate(spots)]
+    df = spark.createDataFrame(rows + [(900, None, 35.1, 129.0), (901, "noodle bar", None, 129.0)],
+                               "id long, name string, latitude double, longitude double")
+    near = p.within_distance_pairs(p._named(df), p._named(df).withColumnRenamed("id", "id2"), 1000.0, left_id="id", right_id="id2", keys=("_name",))
+    pairs = [(r.id, r.id2) for r in near.where("id < id2").collect()]
+    assert len(pairs) > 20_000 and p.chain_links(df, 1000.0).count() < 1_000
+    got = {r.id: (r.chainId, r.size) for r in p.restaurant_chains(df).collect()}
+    assert got == _union_find(pairs, {i for pair in pairs for i in pair})
+
+
 def test_geo_clusters_cover_plausible_listings(spark, sf001):
     t = Tables(spark, sf001)
     z = p.restaurant_geo_clusters(t.restaurant, k=5)
