@@ -70,6 +70,20 @@ def test_keyword_prefix_semantics(spark):
     assert got == {("a", 1), ("c", 1), ("d", 1), ("d", 2)}
 
 
+def test_keyword_candidates_are_settled_where_they_are_found(spark, capsys):
+    # made-up listings for the test
+    rest = spark.createDataFrame([(1, "red widget", None, None, None, None), (2, "red", None, None, None, "x")],
+                                 "id long, name string, category string, locCity string, locDistrict string, locDetail string")
+    sets = spark.createDataFrame([("red wid", ["red", "wid"]), ("red", ["red"])], "termsKey string, terms array<string>")
+    numbered = d.numbered_termsets(sets)
+    got = d.matches_by_id(numbered, d.keyword_index(rest))
+    assert {(r.termsKey, r.id) for r in got.join(numbered, "_tsid").collect()} == {("red wid", 1), ("red", 1), ("red", 2)}
+    capsys.readouterr()
+    got.explain()
+    above = capsys.readouterr().out.split("Join")[0]
+    assert "Exchange" not in above and "Aggregate" not in above
+
+
 def test_ratings_rounding(spark):
     rv = spark.createDataFrame([(1, 5), (1, 4), (1, 4), (2, 5), (2, None)], "restaurantId long, rating int")
     got = {r.restaurantId: (r.cnt, r.ratedCnt, r.avg) for r in d.review_stats(rv).collect()}
