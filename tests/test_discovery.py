@@ -176,3 +176,13 @@ def test_nearest_groups_large_k_and_far_points(spark):
              .where("rank <= k"))
     want = sorted((r.oid, r.rank, r.id, r.distance) for r in brute.collect())
     assert got == want
+
+
+def test_near_points_share_a_tile(spark):
+    # made-up points: two towns far apart, mixed
+    from dinegrid.operators.spatial import TILE_ROWS, _tiles
+    rows = spark.range(4000).selectExpr("id % 2 as grp", "id", "if(id % 4 < 2, 37.5, 35.1) + id % 100 / 10000 as lat", "127.0 + id % 97 / 10000 as lng")
+    tiles = _tiles(rows, ["grp"], "tile").collect()
+    assert sorted(i for t in tiles for i in t["id"]) == list(range(4000))
+    assert all(t["n"] == len(t["id"]) <= TILE_ROWS and {i % 2 for i in t["id"]} == {t["grp"]} for t in tiles)
+    assert len(tiles) < 40 and sorted(t["r"] for t in tiles)[len(tiles) // 2] < 0.001
