@@ -77,6 +77,18 @@ def test_recommendations_exclude_booked(spark, sf001):
     assert all(len(per.get(u, [])) == 10 for u, n in counts.items() if n <= listed - 10)
 
 
+def test_recommendations_take_ids_beyond_32_bits(spark, sf001):
+    t, far = Tables(spark, sf001), 5_000_000_000
+    moved = lambda df, *ids: df.withColumns({c: F.col(c) + far for c in ids})
+    rec = m.restaurant_recommendations(moved(t.reservations, "userId", "restaurantId"), moved(t.review, "userId", "restaurantId"), moved(t.restaurant, "id"))
+    rows = rec.collect()
+    booked = {(r.userId + far, r.restaurantId + far) for r in t.reservations.select("userId", "restaurantId").collect()}
+    assert {r.userId for r in rows} == {u for u, _ in booked} and not any((r.userId, r.restaurantId) in booked for r in rows)
+    assert {r.restaurantId for r in rows} <= {r.id + far for r in t.restaurant.select("id").collect()}
+    # users and restaurants keep their own factors: most users have a restaurant that suits them
+    assert sum(r.score > 0 for r in rows if r.rank == 1) > len({u for u, _ in booked}) / 2
+
+
 @pytest.mark.parametrize("held", [1 << 18, 300])  # in one pass, and in several
 def test_recommendations_are_the_best_of_all_restaurants(spark, sf01, monkeypatch, held):
     from pyspark.ml.recommendation import ALS
