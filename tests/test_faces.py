@@ -151,3 +151,12 @@ def test_pairs_over_many_tiles(spark, monkeypatch):
     assert found == set(zip(*(i.tolist() for i in np.nonzero(sims >= 95))))
     got = {(p.id1, p.id2) for p in similarity.similar_pairs(df, entry_id="faceId", threshold=95.0, block_rows=30).collect()}
     assert got == {(f"f{i:03d}", f"f{j:03d}") for i, j in found if i < j} and len(got) > 40
+
+
+def test_every_face_is_stored_once_however_many_blocks(spark, monkeypatch):
+    import pyarrow as pa
+    from dinegrid.operators import similarity
+    monkeypatch.setattr(similarity, "CELL_ROWS", 10)
+    df = spark.createDataFrame([(f"f{k:03d}", [float(k), 1.0]) for k in range(240)], "eid string, emb array<double>")
+    cells = [similarity._unpacked(pa.scalar(bytes(c.cell), pa.binary())) for c in similarity._cells(df, "eid", 6).collect()]
+    assert len(cells) >= 6 and sorted(e for c in cells for e in c["eid"].to_pylist()) == [f"f{k:03d}" for k in range(240)]
