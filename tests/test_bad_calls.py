@@ -68,6 +68,8 @@ def test_unsettled_components_raise(spark):
 def test_stream_over_a_folder_table(spark, sf001, tmp_path):
     calls = spark.read.parquet(f"{sf001}/order_requests.parquet")
     calls.repartition(3).write.parquet(f"{tmp_path}/order_requests.parquet")
-    seen = []
-    run_batches(table_stream(spark, str(tmp_path), "order_requests"), lambda df, n: seen.append(df.count()), f"{tmp_path}/progress")
-    assert len(seen) == 3 and sum(seen) == calls.count()
+    # Small files share a batch; with no room for two, each of the three has its own.
+    for room, batches in (({}, 1), ({"batch_bytes": 1}, 3)):
+        seen = []
+        run_batches(table_stream(spark, str(tmp_path), "order_requests", **room), lambda df, n: seen.append(df.count()), f"{tmp_path}/progress{batches}")
+        assert len(seen) == batches and sum(seen) == calls.count()
